@@ -112,7 +112,7 @@ FROM city_lines
 """
 
 VALID_CITY_LINES_SQL = f"""
-SELECT line_id, source_file, f[2] AS city, f[3] AS country, CAST(f[5] AS BIGINT) AS population
+SELECT *, f[2] AS city, f[3] AS country, CAST(f[5] AS BIGINT) AS population
 FROM ({CITY_FIELDS_SQL})
 WHERE n >= 5 AND regexp_full_match(f[3], '[A-Za-z0-9_-]+') AND regexp_full_match(f[5], '[0-9]{{1,9}}')
 """
@@ -123,7 +123,7 @@ SELECT country, CAST(sum(population) AS BIGINT) AS total_population FROM ({VALID
 
 LARGEST_CITY_BY_COUNTRY_SQL = f"""
 SELECT country, CASE WHEN population = 0 THEN '' ELSE city END AS city, population
-FROM ({VALID_CITY_LINES_SQL})
+FROM ({VALID_CITY_LINES_SQL}) v
 QUALIFY row_number() OVER (PARTITION BY country ORDER BY population DESC, city) = 1
 """
 
@@ -142,7 +142,9 @@ SCAN_CITIES_SQL = f"""
 SELECT line_id, f[2] AS city, f[3] AS country, f[5] AS population_raw FROM ({CITY_FIELDS_SQL}) WHERE n >= 5
 """
 
-LOAD_CITY_LINES_SQL = VALID_CITY_LINES_SQL
+LOAD_CITY_LINES_SQL = f"""
+SELECT line_id, source_file, city, country, population FROM ({VALID_CITY_LINES_SQL})
+"""
 
 CITY_LINE_ERRORS_SQL = f"""
 SELECT line_id, source_file,
