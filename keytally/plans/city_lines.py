@@ -128,7 +128,7 @@ QUALIFY row_number() OVER (PARTITION BY country ORDER BY population DESC, city)
 """
 
 LARGE_CITIES_BY_COUNTRY_SQL = f"""
-SELECT country, CAST(count_if(population > 100000) AS BIGINT) AS city_count FROM ({VALID_CITY_LINES_SQL}) GROUP BY 1
+SELECT country, count(*) FILTER (WHERE population > 100000) AS city_count FROM ({VALID_CITY_LINES_SQL}) GROUP BY 1
 """
 
 CENSUS_SUMMARY_SQL = f"""

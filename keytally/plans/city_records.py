@@ -93,7 +93,7 @@ QUALIFY row_number() OVER (PARTITION BY country ORDER BY population DESC, city N
 """
 
 LARGE_CITIES_BY_COUNTRY_RECORDS_SQL = f"""
-SELECT country, CAST(count_if(population > 100000) AS BIGINT) AS city_count FROM ({VALID_CITY_RECORDS_SQL}) GROUP BY 1
+SELECT country, count(*) FILTER (WHERE population > 100000) AS city_count FROM ({VALID_CITY_RECORDS_SQL}) GROUP BY 1
 """
 
 MOST_POPULOUS_CITY_PER_COUNTRY_SQL = """
@@ -116,7 +116,7 @@ SELECT * FROM ({VALID_CITY_RECORDS_SQL}) ORDER BY country, city NULLS LAST, city
 COUNTRY_SUMMARY_SQL = f"""
 WITH v AS ({VALID_CITY_RECORDS_SQL}),
 a AS (SELECT country, CAST(count(*) AS BIGINT) AS city_rows, CAST(sum(population) AS BIGINT) AS total_population,
-             CAST(count_if(population > 100000) AS BIGINT) AS large_cities FROM v GROUP BY 1),
+             count(*) FILTER (WHERE population > 100000) AS large_cities FROM v GROUP BY 1),
 b AS (SELECT country, CASE WHEN population = 0 THEN '' ELSE city END AS largest_city, population AS largest_population
       FROM v QUALIFY row_number() OVER (PARTITION BY country ORDER BY population DESC, city NULLS LAST) = 1)
 SELECT a.country, city_rows, total_population, largest_city, largest_population, large_cities

@@ -181,7 +181,7 @@ SELECT passenger_id, CAST(sum(duration_min) AS BIGINT) AS total_minutes FROM fli
 """
 
 LONG_FLIGHTS_PER_PASSENGER_SQL = """
-SELECT passenger_id, CAST(count_if(duration_min > 600) AS BIGINT) AS long_flights FROM flight_records GROUP BY 1
+SELECT passenger_id, count(*) FILTER (WHERE duration_min > 600) AS long_flights FROM flight_records GROUP BY 1
 """
 
 RECORDS_PER_FLIGHT_SQL = """
@@ -209,7 +209,7 @@ PASSENGER_SUMMARY_SQL = """
 SELECT passenger_id, CAST(count(*) AS BIGINT) AS record_count,
        CAST(count(DISTINCT flight_id) AS BIGINT) AS flight_count,
        CAST(sum(duration_min) AS BIGINT) AS total_minutes,
-       CAST(count_if(duration_min > 600) AS BIGINT) AS long_flights
+       count(*) FILTER (WHERE duration_min > 600) AS long_flights
 FROM flight_records GROUP BY 1
 """
 
