@@ -29,12 +29,15 @@ def split_fields(value: str | Column, sep: str) -> Column:
 
 
 def field_count(value: str | Column, sep: str) -> Column:
-    """Number of fields; 1 for a blank line, 0 for a line of separators only."""
+    """Number of fields; 1 for a blank line, 0 for a line of separators only.
+
+    Counted from the separators left after trimming, so filtering on it
+    builds no array and runs no regular expression.
+    """
     v = _as_col(value)
     trimmed = F.rtrim(v, F.lit(sep))
-    return F.when((trimmed == "") & (v != ""), F.lit(0)).otherwise(
-        F.size(F.split(trimmed, _pattern(sep), -1))
-    )
+    separators = (F.length(trimmed) - F.length(F.replace(trimmed, F.lit(sep), F.lit("")))) / len(sep)
+    return F.when((trimmed == "") & (v != ""), F.lit(0)).otherwise((separators + 1).cast("int"))
 
 
 def field(parts: Column, index: int) -> Column:

@@ -142,6 +142,12 @@ def merge_sets_by_key(
     return merged.join(counts, ks, "inner") if ks else merged
 
 
-def distinct_records(df: DataFrame, key: str) -> DataFrame:
-    """One row per key value, for tables whose rows with equal keys are identical copies."""
-    return df.dropDuplicates([key])
+def distinct_records(df: DataFrame, key: str, copies_identical: bool = True) -> DataFrame:
+    """One row per key value.
+
+    When rows sharing a key are whole copies of each other (redelivered
+    records), deduplicating whole rows gives the same result with a hash
+    aggregate and no sort. Otherwise ``copies_identical=False`` keeps an
+    arbitrary row per key with ``dropDuplicates``, which sorts.
+    """
+    return df.distinct() if copies_identical else df.dropDuplicates([key])
