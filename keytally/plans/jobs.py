@@ -40,7 +40,7 @@ def _observed(lines: DataFrame, sep: str, min_fields: int) -> tuple[DataFrame, O
 def _require_well_formed(lines: DataFrame, sep: str, min_fields: int) -> None:
     """Strict pre-check for jobs without a shuffle, so a failure leaves no output at all."""
     if not lines.where(field_count("value", sep) < min_fields).isEmpty():
-        raise ValueError(f"malformed line: fewer than {min_fields} fields")
+        raise ValueError(f"malformed line: needs at least {min_fields} field(s)")
 
 
 def _malformed(obs: Observation, on_malformed: str) -> int | None:

@@ -8,7 +8,7 @@ Header lines fail the population rule and vanish like any invalid line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.fields import field_count
@@ -19,6 +19,7 @@ from keytally.functions.validation import (
     valid_population_value,
 )
 from keytally.sources.flights import project_fields
+from keytally.sources.tables import scan_lines
 
 CITY_SEP = "\t"
 CITY_FIELD, COUNTRY_FIELD, POPULATION_FIELD = 1, 2, 4
@@ -75,3 +76,8 @@ def city_line_errors(lines: DataFrame) -> DataFrame:
 def valid_city_records(records: DataFrame) -> DataFrame:
     """Typed city rows whose country and population are valid."""
     return records.where(valid_country(F.col("country")) & valid_population_value(F.col("population")))
+
+
+def read_cities(spark: SparkSession, path: str, on_malformed: str = "drop") -> DataFrame:
+    """``source_file, city, country, population_raw`` from landed census files under ``path``."""
+    return scan_cities(scan_lines(spark, path), on_malformed, keep=("source_file",))

@@ -7,11 +7,12 @@ with fewer is malformed. Malformed lines are dropped by default
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.fields import field, field_count, parse_integer, split_fields
 from keytally.functions.validation import fail_if
+from keytally.sources.tables import scan_lines
 
 FLIGHT_SEP = ","
 PASSENGER_FIELD, FLIGHT_FIELD = 0, 1
@@ -46,7 +47,7 @@ def project_fields(
         out = out.withColumn(
             "_n",
             F.coalesce(
-                fail_if(F.col("_n") < min_fields, f"malformed line: fewer than {min_fields} fields"),
+                fail_if(F.col("_n") < min_fields, f"malformed line: needs at least {min_fields} field(s)"),
                 F.col("_n"),
             ),
         )
@@ -91,6 +92,7 @@ def parse_flight_lines(lines: DataFrame, on_malformed: str = "drop") -> DataFram
     or not an optional minus sign and ASCII digits within range. Fields
     after the sixth are ignored. ``line_id`` and ``source_file`` are kept.
     """
+    keep = tuple(c for c in ("line_id", "source_file") if c in lines.columns)
     raw = project_fields(
         lines,
         FLIGHT_SEP,
@@ -104,11 +106,10 @@ def parse_flight_lines(lines: DataFrame, on_malformed: str = "drop") -> DataFram
         },
         MIN_FLIGHT_FIELDS,
         on_malformed,
-        keep=("line_id", "source_file"),
+        keep=keep,
     )
     return raw.select(
-        "line_id",
-        "source_file",
+        *keep,
         "passenger_id",
         "flight_id",
         "origin",
@@ -116,3 +117,8 @@ def parse_flight_lines(lines: DataFrame, on_malformed: str = "drop") -> DataFram
         parse_integer(F.col("_departure"), "bigint").alias("departure_epoch"),
         parse_integer(F.col("_duration"), "int").alias("duration_min"),
     )
+
+
+def read_flights(spark: SparkSession, path: str, on_malformed: str = "drop") -> DataFrame:
+    """Typed flight rows from landed text files under ``path``, with ``source_file``."""
+    return parse_flight_lines(scan_lines(spark, path), on_malformed)
