@@ -11,12 +11,13 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keytally.functions.fields import field_count
 from keytally.plans import city_lines as cl
 from keytally.plans import flight_lines as fl
+from keytally.session import path_exists
 from keytally.sinks.text import write_key_values, write_leaders
 from keytally.sources.cities import CITY_SEP, MIN_CITY_FIELDS, city_line_errors
 from keytally.sources.flights import FLIGHT_SEP, MIN_FLIGHT_FIELDS, malformed_flight_lines, parse_flight_lines
@@ -91,7 +92,7 @@ def census_summary_job(
     the three sorted reports are written from it.
     """
     for path in (population_out, largest_out, large_out):
-        if _exists(lines.sparkSession, path):
+        if path_exists(lines.sparkSession, path):
             raise FileExistsError(path)
     counted, obs = _observed(lines, CITY_SEP, MIN_CITY_FIELDS)
     summary = cl.census_summary(counted, on_malformed=on_malformed).checkpoint(eager=True)
@@ -121,9 +122,3 @@ def load_city_lines_job(
     cl.load_city_lines(lines).write.mode("errorifexists").parquet(cities_out)
     city_line_errors(lines).write.mode("errorifexists").parquet(quarantine_out)
     return JobResult([cities_out, quarantine_out])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keytally.operators.aggregates import collect_set_by_key
+from keytally.session import path_exists
 
 LOADED_FILES_SCHEMA = T.StructType(
     [T.StructField("source_file", T.StringType()), T.StructField("run_id", T.StringType())]
@@ -29,12 +30,6 @@ def _new_run_id() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 # ---------------------------------------------------------------------------
 # Append-only table loaded file by file
 
@@ -52,7 +47,7 @@ class FileLoad:
 def loaded_files(spark: SparkSession, target: str) -> DataFrame:
     """The commit log of a file-loaded table: ``source_file, run_id``."""
     log = f"{target}/_loaded_files"
-    if not _path_exists(spark, log):
+    if not path_exists(spark, log):
         return spark.createDataFrame([], LOADED_FILES_SCHEMA)
     return spark.read.schema(LOADED_FILES_SCHEMA).parquet(log)
 
@@ -110,7 +105,7 @@ def append_new_files(
 def _committed(spark: SparkSession, target: str, folder: str, schema: T.StructType | None) -> DataFrame:
     runs = loaded_files(spark, target).select("run_id").distinct()
     path = f"{target}/{folder}"
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
@@ -135,7 +130,7 @@ def read_quarantine(spark: SparkSession, target: str, schema: T.StructType | Non
 
 def _latest_version(spark: SparkSession, store: str) -> int | None:
     commits = f"{store}/_commits"
-    if not _path_exists(spark, commits):
+    if not path_exists(spark, commits):
         return None
     row = spark.read.parquet(commits).agg(F.max("version")).first()
     return None if row is None else row[0]
