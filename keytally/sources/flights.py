@@ -85,12 +85,13 @@ def malformed_flight_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_flight_lines(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
+def parse_flight_lines(lines: DataFrame, on_malformed: str = "drop", extra: tuple[str, ...] = ()) -> DataFrame:
     """Typed flight rows, one per line with at least two fields.
 
     Fields 2-3 are NULL when absent; fields 4-5 are NULL when absent, empty,
     or not an optional minus sign and ASCII digits within range. Fields
-    after the sixth are ignored. ``line_id`` and ``source_file`` are kept.
+    after the sixth are ignored. ``line_id`` and ``source_file`` are kept
+    when present, and so are the columns named in ``extra``, after the others.
     """
     keep = tuple(c for c in ("line_id", "source_file") if c in lines.columns)
     raw = project_fields(
@@ -106,7 +107,7 @@ def parse_flight_lines(lines: DataFrame, on_malformed: str = "drop") -> DataFram
         },
         MIN_FLIGHT_FIELDS,
         on_malformed,
-        keep=keep,
+        keep=keep + tuple(extra),
     )
     return raw.select(
         *keep,
@@ -116,6 +117,7 @@ def parse_flight_lines(lines: DataFrame, on_malformed: str = "drop") -> DataFram
         "destination",
         parse_integer(F.col("_departure"), "bigint").alias("departure_epoch"),
         parse_integer(F.col("_duration"), "int").alias("duration_min"),
+        *extra,
     )
 
 
