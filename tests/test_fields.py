@@ -10,7 +10,7 @@ from keytally.functions.fields import field_count, parse_integer, split_fields
 from keytally.functions.validation import valid_country, valid_population_text
 
 
-def reference_split(line: str, sep: str) -> list[str]:
+def brute_force_split(line: str, sep: str) -> list[str]:
     """Split at every separator, then drop trailing empty fields.
 
     A line with no separator at all is one field, even when empty.
@@ -23,11 +23,11 @@ def reference_split(line: str, sep: str) -> list[str]:
     return parts
 
 
-def test_reference_split_examples():
-    assert reference_split("A,", ",") == ["A"]
-    assert reference_split("", ",") == [""]
-    assert reference_split(",,,", ",") == []
-    assert reference_split(",A", ",") == ["", "A"]
+def test_brute_force_split_examples():
+    assert brute_force_split("A,", ",") == ["A"]
+    assert brute_force_split("", ",") == [""]
+    assert brute_force_split(",,,", ",") == []
+    assert brute_force_split(",A", ",") == ["", "A"]
 
 
 ALPHABET = st.sampled_from([",", "\t", "a", "B", "7", " ", "\r", "é", '"', "-", "_", "٥"])
@@ -36,11 +36,11 @@ LINES = st.lists(st.text(alphabet=ALPHABET, max_size=12), min_size=1, max_size=4
 
 @settings(max_examples=15, deadline=None)
 @given(LINES, st.sampled_from([",", "\t"]))
-def test_split_matches_reference(spark, lines, sep):
+def test_split_matches_brute_force(spark, lines, sep):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
     got = df.select("i", split_fields("value", sep).alias("p"), field_count("value", sep).alias("n")).collect()
     for row in got:
-        expected = reference_split(lines[row.i], sep)
+        expected = brute_force_split(lines[row.i], sep)
         assert row.n == len(expected)
         if expected:
             assert list(row.p) == expected
@@ -48,7 +48,7 @@ def test_split_matches_reference(spark, lines, sep):
 
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.text(alphabet=ALPHABET, max_size=11), min_size=1, max_size=30))
-def test_validation_matches_reference(spark, values):
+def test_validation_matches_brute_force(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     got = df.select(
         "i",

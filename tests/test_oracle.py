@@ -1,4 +1,4 @@
-"""Every job with reference SQL matches DuckDB on the stored tables."""
+"""Every job whose result SQL can state matches that SQL run in DuckDB on the stored tables."""
 
 import pytest
 
