@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from keytally.functions.fields import field_count
+from keytally.functions.fields import has_fields
 from keytally.plans import city_lines as cl
 from keytally.plans import flight_lines as fl
 from keytally.session import path_exists
@@ -34,13 +34,13 @@ class JobResult:
 
 def _observed(lines: DataFrame, sep: str, min_fields: int) -> tuple[DataFrame, Observation]:
     obs = Observation(f"malformed_{uuid.uuid4().hex[:8]}")
-    counted = lines.observe(obs, F.count_if(field_count("value", sep) < min_fields).alias("malformed"))
+    counted = lines.observe(obs, F.count_if(~has_fields("value", sep, min_fields)).alias("malformed"))
     return counted, obs
 
 
 def _require_well_formed(lines: DataFrame, sep: str, min_fields: int) -> None:
     """Strict pre-check for jobs without a shuffle, so a failure leaves no output at all."""
-    if not lines.where(field_count("value", sep) < min_fields).isEmpty():
+    if not lines.where(~has_fields("value", sep, min_fields)).isEmpty():
         raise ValueError(f"malformed line: needs at least {min_fields} field(s)")
 
 

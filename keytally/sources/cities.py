@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.functions.fields import field_count
+from keytally.functions.fields import has_fields, split_fields
 from keytally.functions.validation import (
     population_from_text,
     valid_country,
@@ -56,17 +56,16 @@ def city_line_errors(lines: DataFrame) -> DataFrame:
     ``short`` (fewer than five fields), then ``bad_country``, then
     ``bad_population``.
     """
-    n = field_count("value", CITY_SEP)
     raw = lines.select(
         "line_id",
         "source_file",
-        n.alias("_n"),
-        F.split(F.rtrim("value", F.lit(CITY_SEP)), "\t", -1).alias("_parts"),
+        has_fields("value", CITY_SEP, MIN_CITY_FIELDS).alias("_long_enough"),
+        split_fields("value", CITY_SEP).alias("_parts"),
     )
     country = F.get(F.col("_parts"), COUNTRY_FIELD)
     population = F.get(F.col("_parts"), POPULATION_FIELD)
     reason = (
-        F.when(F.col("_n") < MIN_CITY_FIELDS, F.lit("short"))
+        F.when(~F.col("_long_enough"), F.lit("short"))
         .when(~valid_country(country), F.lit("bad_country"))
         .when(~valid_population_text(population), F.lit("bad_population"))
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.functions.fields import field, field_count, parse_integer, split_fields
+from keytally.functions.fields import field, field_at, has_fields, parse_integer, split_fields
 from keytally.functions.validation import fail_if
 from keytally.sources.tables import scan_lines
 
@@ -35,24 +35,26 @@ def project_fields(
 ) -> DataFrame:
     """Named columns taken by position from delimited lines.
 
-    ``fields`` maps an output name to a field index. Lines with fewer than
-    ``min_fields`` fields are dropped, or raise in ``"fail"`` mode. Columns
-    listed in ``keep`` are carried through unchanged.
+    ``fields`` maps an output name to a field index; a field past the end
+    of its line is NULL. Lines with fewer than ``min_fields`` fields are
+    dropped, or raise in ``"fail"`` mode. Columns in ``keep`` pass through.
+
+    The filter is a cheap separator test, so pushing it below the
+    projection costs little; the line is then split once, or, when only
+    the leading fields are needed, cut with ``substring_index`` and not
+    split at all.
     """
     _check_mode(on_malformed)
-    parts = split_fields(value, sep)
-    n = field_count(value, sep)
-    out = lines.select(*keep, parts.alias("_parts"), n.alias("_n"))
+    ok = has_fields(value, sep, min_fields)
     if on_malformed == "fail":
-        out = out.withColumn(
-            "_n",
-            F.coalesce(
-                fail_if(F.col("_n") < min_fields, f"malformed line: needs at least {min_fields} field(s)"),
-                F.col("_n"),
-            ),
-        )
-    out = out.where(F.col("_n") >= min_fields)
-    return out.select(*keep, *[field(F.col("_parts"), i).alias(name) for name, i in fields.items()])
+        ok = F.coalesce(fail_if(~ok, f"malformed line: needs at least {min_fields} field(s)"), ok)
+    rows = lines.where(ok)
+    top = max(fields.values(), default=-1)
+    if top < min_fields and top <= 1:
+        cols = [field_at(value, sep, i).alias(name) for name, i in fields.items()]
+        return rows.select(*keep, *cols)
+    parts = rows.select(*keep, split_fields(value, sep).alias("_parts"))
+    return parts.select(*keep, *[field(F.col("_parts"), i).alias(name) for name, i in fields.items()])
 
 
 def passenger_flights(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
@@ -77,8 +79,9 @@ def malformed_flight_lines(lines: DataFrame) -> DataFrame:
     ``no_fields`` for a separator-only line, ``one_field`` for one field
     (a blank line included).
     """
-    n = field_count("value", FLIGHT_SEP)
-    reason: Column = F.when(n == 0, F.lit("no_fields")).when(n == 1, F.lit("one_field"))
+    reason: Column = F.when(~has_fields("value", FLIGHT_SEP, 1), F.lit("no_fields")).when(
+        ~has_fields("value", FLIGHT_SEP, MIN_FLIGHT_FIELDS), F.lit("one_field")
+    )
     return (
         lines.select("line_id", "source_file", reason.alias("reason"))
         .where(F.col("reason").isNotNull())

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from keytally.functions.fields import field_count, parse_integer, split_fields
+from keytally.functions.fields import field_at, field_count, has_fields, parse_integer, split_fields
 from keytally.functions.validation import valid_country, valid_population_text
 
 
@@ -38,12 +38,21 @@ LINES = st.lists(st.text(alphabet=ALPHABET, max_size=12), min_size=1, max_size=4
 @given(LINES, st.sampled_from([",", "\t"]))
 def test_split_matches_brute_force(spark, lines, sep):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
-    got = df.select("i", split_fields("value", sep).alias("p"), field_count("value", sep).alias("n")).collect()
+    got = df.select(
+        "i",
+        split_fields("value", sep).alias("p"),
+        field_count("value", sep).alias("n"),
+        F.array(*[has_fields("value", sep, k) for k in range(6)]).alias("at_least"),
+        F.array(*[field_at("value", sep, k) for k in range(4)]).alias("heads"),
+    ).collect()
     for row in got:
         expected = brute_force_split(lines[row.i], sep)
         assert row.n == len(expected)
         if expected:
             assert list(row.p) == expected
+        assert list(row.at_least) == [len(expected) >= k for k in range(6)]
+        for k in range(min(4, len(expected))):
+            assert row.heads[k] == expected[k]
 
 
 @settings(max_examples=10, deadline=None)
