@@ -44,5 +44,7 @@ def test_file_readers(spark, scratch):
     assert len(got) == 11 and all(r.source_file.endswith("f.csv") for r in got)
     cities = write_lines(os.path.join(scratch, "c.tsv"), CITY_LINES)
     raw = read_cities(spark, cities).collect()
-    assert len(raw) == len(CITY_LINES) - 2  # the two short lines are skipped
+    # In a file the line with an embedded newline becomes two short lines;
+    # with the two short lines of the list, four lines are skipped.
+    assert len(raw) == len(CITY_LINES) + 1 - 4
     assert raw[0].population_raw == "population"
