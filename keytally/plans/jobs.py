@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from keytally.functions.fields import has_fields
 from keytally.plans import city_lines as cl
 from keytally.plans import flight_lines as fl
-from keytally.session import path_exists
+from keytally.session import checkpoint_root, path_exists
 from keytally.sinks.text import write_key_values, write_leaders
 from keytally.sources.cities import CITY_SEP, MIN_CITY_FIELDS, city_line_errors
 from keytally.sources.flights import FLIGHT_SEP, MIN_FLIGHT_FIELDS, malformed_flight_lines, parse_flight_lines
@@ -95,6 +95,7 @@ def census_summary_job(
         if path_exists(lines.sparkSession, path):
             raise FileExistsError(path)
     counted, obs = _observed(lines, CITY_SEP, MIN_CITY_FIELDS)
+    checkpoint_root(lines.sparkSession)  # the summary is checkpointed to the shared folder
     summary = cl.census_summary(counted, on_malformed=on_malformed).checkpoint(eager=True)
     write_key_values(summary, "country", ["total_population"], population_out)
     write_key_values(summary, "country", ["city", "population"], largest_out)

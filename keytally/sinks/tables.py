@@ -40,8 +40,7 @@ class FileLoad:
 
     target: str
     run_id: str
-    files: DataFrame  # one row per source_file staged in this run
-    has_files: bool
+    staged: list[str]  # folders written by this run, each with a source_file column
 
 
 def loaded_files(spark: SparkSession, target: str) -> DataFrame:
@@ -61,29 +60,38 @@ def stage_new_files(
 ) -> FileLoad:
     """Write rows of files not yet committed to ``target`` under a new run folder.
 
-    ``lines`` needs a ``source_file`` column. Files already in the commit
-    log are skipped with an anti-join on the file name, so a file is never
-    loaded twice. ``parse`` turns lines into rows; ``reject`` optionally
-    turns them into quarantine rows. Nothing is visible until
-    :func:`commit_files`.
+    ``lines`` needs a ``source_file`` column, and so do the outputs of
+    ``parse`` and ``reject``. Files already in the commit log are skipped
+    with an anti-join on the file name, so a file is never loaded twice.
+    ``parse`` turns lines into rows; ``reject`` optionally turns them into
+    quarantine rows. Nothing is visible until :func:`commit_files`.
     """
     run_id = _new_run_id()
     new_lines = lines.join(loaded_files(spark, target).select("source_file"), "source_file", "left_anti")
-    files = new_lines.select("source_file").distinct()
-    if files.isEmpty():
-        return FileLoad(target, run_id, files, False)
-    parse(new_lines).write.mode("errorifexists").parquet(f"{target}/rows/run_id={run_id}")
+    if new_lines.isEmpty():
+        return FileLoad(target, run_id, [])
+    staged = [f"{target}/rows/run_id={run_id}"]
+    parse(new_lines).write.mode("errorifexists").parquet(staged[0])
     if reject is not None:
-        reject(new_lines).write.mode("errorifexists").parquet(f"{target}/_quarantine/run_id={run_id}")
-    return FileLoad(target, run_id, files, True)
+        staged.append(f"{target}/_quarantine/run_id={run_id}")
+        reject(new_lines).write.mode("errorifexists").parquet(staged[1])
+    return FileLoad(target, run_id, staged)
 
 
 def commit_files(spark: SparkSession, load: FileLoad) -> None:
-    """Make a staged run visible by adding its files to the commit log."""
-    if not load.has_files:
+    """Make a staged run visible by adding its files to the commit log.
+
+    The file names are read back from the staged folders (one column of
+    Parquet), not recomputed from the input.
+    """
+    if not load.staged:
         return
+    files = spark.read.parquet(*load.staged[:1]).select("source_file")
+    for folder in load.staged[1:]:
+        files = files.unionByName(spark.read.parquet(folder).select("source_file"))
     (
-        load.files.select("source_file", F.lit(load.run_id).alias("run_id"))
+        files.distinct()
+        .select("source_file", F.lit(load.run_id).alias("run_id"))
         .write.mode("errorifexists")
         .parquet(f"{load.target}/_loaded_files/run_id={load.run_id}")
     )
@@ -99,7 +107,7 @@ def append_new_files(
     """Load every file not yet in ``target``, each whole or not at all. True when files were added."""
     load = stage_new_files(spark, lines, target, parse, reject)
     commit_files(spark, load)
-    return load.has_files
+    return bool(load.staged)
 
 
 def _committed(spark: SparkSession, target: str, folder: str, schema: T.StructType | None) -> DataFrame:
