@@ -9,6 +9,14 @@
 ``--input`` is a folder or file of landed text lines (split at ``\\n``), or a
 Parquet table with a ``value`` column when ``--input-format parquet``.
 ``--strict`` fails on the first malformed line instead of skipping it.
+
+Streaming jobs follow a landing folder and keep their state in a checkpoint:
+
+    keytally stream records_per_passenger --landing landing/flights \
+        --output state/records --checkpoint checkpoints/records [--once]
+
+With ``--once`` the query processes the files present and stops; without it
+the query keeps running and picks up new files every ``--every`` interval.
 """
 
 from __future__ import annotations
@@ -22,6 +30,15 @@ from pyspark.sql import DataFrame, SparkSession
 from keytally.plans import jobs
 from keytally.session import build_session
 from keytally.sources.tables import scan_lines
+from keytally.streaming import jobs as streams
+from keytally.streaming.sinks import start_keyed_updates
+from keytally.streaming.sources import (
+    CITY_LINES_SCHEMA,
+    FLIGHT_LINES_SCHEMA,
+    FLIGHT_RECORDS_SCHEMA,
+    landed_table_stream,
+    landed_text_stream,
+)
 
 JOBS = {
     "most_frequent_flyers": (jobs.most_frequent_flyers_job, 1),
@@ -35,6 +52,48 @@ JOBS = {
 }
 
 
+STREAMS = {
+    "records_per_passenger": (streams.records_per_passenger_updates, FLIGHT_LINES_SCHEMA),
+    "distinct_flights_per_passenger": (streams.distinct_flights_updates, FLIGHT_LINES_SCHEMA),
+    "population_by_country": (streams.population_by_country_updates, CITY_LINES_SCHEMA),
+    "largest_city_by_country": (streams.largest_city_by_country_updates, CITY_LINES_SCHEMA),
+    "large_cities_by_country": (streams.large_cities_by_country_updates, CITY_LINES_SCHEMA),
+    "most_frequent_flyers": (None, FLIGHT_LINES_SCHEMA),
+    "distinct_flight_records": (None, FLIGHT_RECORDS_SCHEMA),
+}
+
+
+def stream_main(argv: list[str]) -> int:
+    parser = argparse.ArgumentParser(prog="keytally stream")
+    parser.add_argument("job", choices=sorted(STREAMS))
+    parser.add_argument("--landing", required=True, help="folder where files land")
+    parser.add_argument("--format", choices=["text", "parquet"], default="text")
+    parser.add_argument("--output", required=True)
+    parser.add_argument("--checkpoint", required=True)
+    parser.add_argument("--files-per-batch", type=int, default=1)
+    parser.add_argument("--once", action="store_true", help="process the landed files, then stop")
+    parser.add_argument("--every", default="10 seconds", help="trigger interval when running continuously")
+    parser.add_argument("--master", default=None)
+    args = parser.parse_args(argv)
+    updates, schema = STREAMS[args.job]
+    if args.job == "distinct_flight_records" and args.format != "parquet":
+        parser.error("distinct_flight_records reads landed Parquet records")
+    spark = build_session(args.master, app_name=f"keytally-stream-{args.job}")
+    if args.format == "parquet":
+        source = landed_table_stream(spark, args.landing, schema, args.files_per_batch)
+    else:
+        source = landed_text_stream(spark, args.landing, args.files_per_batch)
+    every = None if args.once else args.every
+    if args.job == "most_frequent_flyers":
+        query = streams.start_most_frequent_flyers(source, args.output, args.checkpoint, args.once, every)
+    elif args.job == "distinct_flight_records":
+        query = streams.start_distinct_records(source, args.output, args.checkpoint, args.once, every)
+    else:
+        query = start_keyed_updates(updates(source), args.output, args.checkpoint, args.once, every)
+    query.awaitTermination()
+    return 0
+
+
 def read_input(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     if fmt == "parquet":
         return spark.read.parquet(path)
@@ -42,6 +101,9 @@ def read_input(spark: SparkSession, path: str, fmt: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["stream"]:
+        return stream_main(argv[1:])
     parser = argparse.ArgumentParser(prog="keytally", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--input", required=True)

@@ -48,3 +48,18 @@ def test_file_readers(spark, scratch):
     # with the two short lines of the list, four lines are skipped.
     assert len(raw) == len(CITY_LINES) + 1 - 4
     assert raw[0].population_raw == "population"
+
+
+def test_cli_stream_once(spark, scratch):
+    from keytally.streaming.sinks import read_latest
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    write_lines(os.path.join(landing, "a.csv"), FLIGHT_LINES[:8])
+    argv = ["stream", "records_per_passenger", "--landing", landing, "--once",
+            "--output", os.path.join(scratch, "out"), "--checkpoint", os.path.join(scratch, "ck")]
+    assert main(argv) == 0
+    write_lines(os.path.join(landing, "b.csv"), FLIGHT_LINES[8:])
+    assert main(argv) == 0
+    got = dict((r.passenger_id, r.record_count) for r in read_latest(spark, os.path.join(scratch, "out"), ["passenger_id"]).collect())
+    assert got == {"": 1, '"Q': 1, "A": 3, "B": 2, "C": 4, "D": 1, "E": 1, "a": 1}
