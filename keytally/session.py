@@ -19,8 +19,33 @@ DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "keytally", **conf: str) -> SparkSession:
-    """A session with adaptive execution, skew-join splitting and RocksDB streaming state."""
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES,
+                           minimum: int = 8, maximum: int = 200_000) -> int:
+    """Shuffle partitions so that each holds about ``target_bytes`` of the input.
+
+    Adaptive execution coalesces partitions that turn out small after an
+    aggregate, so sizing for the raw input errs on the safe side: no
+    partition has to hold more than its share of the scanned bytes.
+    """
+    wanted = -(-max(int(input_bytes), 0) // target_bytes)
+    return max(minimum, min(maximum, wanted))
+
+
+def build_session(
+    master: str | None = None, app_name: str = "keytally", input_bytes: int | None = None, **conf: str
+) -> SparkSession:
+    """A session with adaptive execution, skew-join splitting and RocksDB streaming state.
+
+    With ``input_bytes``, the shuffle partition count is sized from the
+    input (see :func:`shuffle_partitions_for`) unless set explicitly.
+    """
+    if input_bytes is not None:
+        n = str(shuffle_partitions_for(input_bytes))
+        conf.setdefault("spark.sql.shuffle.partitions", n)
+        conf.setdefault("spark.sql.adaptive.coalescePartitions.initialPartitionNum", n)
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)

@@ -63,3 +63,11 @@ def test_cli_stream_once(spark, scratch):
     assert main(argv) == 0
     got = dict((r.passenger_id, r.record_count) for r in read_latest(spark, os.path.join(scratch, "out"), ["passenger_id"]).collect())
     assert got == {"": 1, '"Q': 1, "A": 3, "B": 2, "C": 4, "D": 1, "E": 1, "a": 1}
+
+
+def test_shuffle_partitions_follow_input_size():
+    from keytally.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(10 * 1024**3) == 80
+    assert shuffle_partitions_for(100 * 1024**4) == 200_000
