@@ -71,3 +71,12 @@ def test_shuffle_partitions_follow_input_size():
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(10 * 1024**3) == 80
     assert shuffle_partitions_for(100 * 1024**4) == 200_000
+
+
+def test_missing_input_raises(spark, scratch):
+    import pytest
+
+    from keytally.sources.tables import scan_lines
+
+    with pytest.raises(Exception, match="(?i)path does not exist|PATH_NOT_FOUND"):
+        scan_lines(spark, os.path.join(scratch, "absent")).collect()
