@@ -122,3 +122,9 @@ def test_upsert_sets(spark, scratch):
 def test_read_table_prunes_columns(spark, sf001):
     plan = read_table(spark, sf001, "flight_records").select("passenger_id")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<passenger_id:string>" in plan
+
+
+def test_chunks_refuse_embedded_line_ends(spark, scratch):
+    lines = spark.createDataFrame([("ok",), ("two\nlines",)], "value string")
+    with pytest.raises(Exception, match="line end"):
+        write_chunks(lines, os.path.join(scratch, "bad"))
