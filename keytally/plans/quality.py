@@ -5,7 +5,10 @@
   repeats);
 * late flight lines: lines whose file landed days after the first landed
   line with the same departure time;
-* city name collisions: city names used by more than one valid country.
+* city name collisions: city names used by more than one valid country;
+* passenger travel spans: first and last departure of every passenger;
+* busiest routes by month: per departure month, the routes tied for the
+  most distinct passengers.
 """
 
 from __future__ import annotations
@@ -13,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.operators.aggregates import collect_set_by_key
+from keytally.operators.aggregates import collect_set_by_key, count_distinct_by_key
+from keytally.operators.ranking import top_with_ties_by_group
 from keytally.sources.cities import valid_city_records
 from keytally.sources.flights import parse_flight_lines
 from keytally.sources.tables import read_table
@@ -70,6 +74,35 @@ def city_name_collisions(cities: DataFrame) -> DataFrame:
     ).where(F.col("country_count") >= 2)
 
 
+def passenger_travel_spans(records: DataFrame) -> DataFrame:
+    """First and last departure (epoch seconds) per non-NULL passenger, and the whole days between."""
+    dated = records.where(F.col("passenger_id").isNotNull() & F.col("departure_epoch").isNotNull())
+    spans = dated.groupBy("passenger_id").agg(
+        F.min("departure_epoch").alias("first_departure"),
+        F.max("departure_epoch").alias("last_departure"),
+    )
+    return spans.withColumn(
+        "span_days", F.floor((F.col("last_departure") - F.col("first_departure")) / 86400).cast("bigint")
+    )
+
+
+def busiest_routes_by_month(records: DataFrame) -> DataFrame:
+    """Per UTC month of departure, every (origin, destination) tied for the most distinct passengers."""
+    usable = records.where(
+        F.col("origin").isNotNull()
+        & F.col("destination").isNotNull()
+        & F.col("passenger_id").isNotNull()
+        & F.col("departure_epoch").isNotNull()
+    )
+    # Whole days since the epoch give a DATE, whose month does not depend on
+    # the session time zone.
+    day = F.date_from_unix_date(F.floor(F.col("departure_epoch") / 86400).cast("int"))
+    month = F.date_format(day, "yyyy-MM")
+    monthly = usable.select(month.alias("month"), "origin", "destination", "passenger_id")
+    counts = count_distinct_by_key(monthly, ["month", "origin", "destination"], "passenger_id", "passenger_count")
+    return top_with_ties_by_group(counts, "month", "passenger_count")
+
+
 def run_repeated_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_bookings(read_table(spark, tables_dir, "flight_records"))
 
@@ -82,6 +115,30 @@ def run_city_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return city_name_collisions(read_table(spark, tables_dir, "city_records"))
 
 
+def run_passenger_travel_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return passenger_travel_spans(read_table(spark, tables_dir, "flight_records"))
+
+
+def run_busiest_routes_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return busiest_routes_by_month(read_table(spark, tables_dir, "flight_records"))
+
+
+PASSENGER_TRAVEL_SPANS_SQL = """
+SELECT passenger_id, min(departure_epoch) AS first_departure, max(departure_epoch) AS last_departure,
+       CAST(floor((max(departure_epoch) - min(departure_epoch)) / 86400) AS BIGINT) AS span_days
+FROM flight_records WHERE passenger_id IS NOT NULL AND departure_epoch IS NOT NULL GROUP BY 1
+"""
+
+BUSIEST_ROUTES_BY_MONTH_SQL = """
+WITH c AS (
+  SELECT strftime(to_timestamp(departure_epoch) AT TIME ZONE 'UTC', '%Y-%m') AS month, origin, destination,
+         CAST(count(DISTINCT passenger_id) AS BIGINT) AS passenger_count
+  FROM flight_records
+  WHERE origin IS NOT NULL AND destination IS NOT NULL AND passenger_id IS NOT NULL AND departure_epoch IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT * FROM c QUALIFY passenger_count = max(passenger_count) OVER (PARTITION BY month)
+"""
+
 REPEATED_BOOKINGS_SQL = """
 SELECT passenger_id, flight_id, origin, destination, departure_epoch, duration_min,
        CAST(count(DISTINCT record_id) AS BIGINT) AS record_ids

@@ -58,6 +58,8 @@ CASES = [
     (quality.run_repeated_bookings, quality.REPEATED_BOOKINGS_SQL),
     (quality.run_late_flight_lines, quality.LATE_FLIGHT_LINES_SQL),
     (quality.run_city_name_collisions, quality.CITY_NAME_COLLISIONS_SQL),
+    (quality.run_passenger_travel_spans, quality.PASSENGER_TRAVEL_SPANS_SQL),
+    (quality.run_busiest_routes_by_month, quality.BUSIEST_ROUTES_BY_MONTH_SQL),
 ]
 
 
