@@ -21,6 +21,8 @@ from keytally.functions.validation import (
 from keytally.sources.flights import project_fields
 from keytally.sources.tables import scan_lines
 
+# Census lines: tab-separated; city in field 1, country in field 2, raw
+# population in field 4; a line needs five fields.
 CITY_SEP = "\t"
 CITY_FIELD, COUNTRY_FIELD, POPULATION_FIELD = 1, 2, 4
 MIN_CITY_FIELDS = 5

@@ -14,6 +14,8 @@ from keytally.functions.fields import field, field_at, has_fields, parse_integer
 from keytally.functions.validation import fail_if
 from keytally.sources.tables import scan_lines
 
+# Flight lines: comma-separated; passenger in field 0, flight in field 1;
+# a line needs both to be usable.
 FLIGHT_SEP = ","
 PASSENGER_FIELD, FLIGHT_FIELD = 0, 1
 MIN_FLIGHT_FIELDS = 2
