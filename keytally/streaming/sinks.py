@@ -6,6 +6,8 @@ folder per batch id, replacing that folder if the batch is replayed after
 a failure, so every batch lands exactly once. :func:`read_latest` gives
 the current table: for every key, its row from the latest batch. The cost
 of a batch is proportional to the keys it changed, not to all keys.
+:func:`compact` writes the current table as a snapshot so that readers of a
+long-running stream only combine it with the batches that came after.
 """
 
 from __future__ import annotations
@@ -14,9 +16,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from keytally.session import path_exists
+
 BATCH_COLUMN = "batch_id"
+SNAPSHOTS = "_snapshots"  # hidden from readers of the batch folders by its leading underscore
+POINTER_SCHEMA = T.StructType([T.StructField("upto", T.LongType())])
 
 
 def batch_path(output: str, batch_id: int) -> str:
@@ -59,9 +66,49 @@ def start_keyed_updates(
     return start(updates, checkpoint, on_batch, "update", available_now, processing_time)
 
 
+def _latest_of(data: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    latest = data.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def _snapshot_upto(spark: SparkSession, output: str) -> int | None:
+    pointer = f"{output}/{SNAPSHOTS}/_latest"
+    if not path_exists(spark, pointer):
+        return None
+    row = spark.read.schema(POINTER_SCHEMA).parquet(pointer).first()
+    return None if row is None else row[0]
+
+
 def read_latest(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFrame:
-    """Current value of every key: its row from the latest batch that changed it."""
+    """Current value of every key: its row from the latest batch that changed it.
+
+    When a snapshot exists, only the batches after it are read; partition
+    pruning skips the older batch folders.
+    """
     data = spark.read.parquet(output)
     values = [c for c in data.columns if c not in keys and c != BATCH_COLUMN]
-    latest = data.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    upto = _snapshot_upto(spark, output)
+    if upto is None:
+        return _latest_of(data, keys, values)
+    snapshot = spark.read.parquet(f"{output}/{SNAPSHOTS}/upto={upto}").withColumn(BATCH_COLUMN, F.lit(upto))
+    newer = data.where(F.col(BATCH_COLUMN) > upto)
+    return _latest_of(newer.unionByName(snapshot.select(*newer.columns)), keys, values)
+
+
+def compact(spark: SparkSession, output: str, keys: Sequence[str]) -> int | None:
+    """Write the current table as a snapshot, so readers skip the batches it covers.
+
+    The snapshot is written in full before the pointer to it is replaced, so
+    a reader sees either the old or the new snapshot, never a partial one.
+    Returns the last batch id covered, or None when nothing has been written.
+    """
+    data = spark.read.parquet(output)
+    upto = data.agg(F.max(BATCH_COLUMN)).first()[0]
+    if upto is None or upto == _snapshot_upto(spark, output):
+        return upto
+    current = read_latest(spark, output, keys)
+    current.write.mode("overwrite").parquet(f"{output}/{SNAPSHOTS}/upto={upto}")
+    spark.createDataFrame([(int(upto),)], POINTER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        f"{output}/{SNAPSHOTS}/_latest"
+    )
+    return upto
