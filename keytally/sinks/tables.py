@@ -23,6 +23,9 @@ from keytally.session import path_exists
 LOADED_FILES_SCHEMA = T.StructType(
     [T.StructField("source_file", T.StringType()), T.StructField("run_id", T.StringType())]
 )
+COMMITS_SCHEMA = T.StructType(
+    [T.StructField("committed_at", T.TimestampType()), T.StructField("version", T.LongType())]
+)
 
 
 def _new_run_id() -> str:
@@ -89,12 +92,8 @@ def commit_files(spark: SparkSession, load: FileLoad) -> None:
     files = spark.read.parquet(*load.staged[:1]).select("source_file")
     for folder in load.staged[1:]:
         files = files.unionByName(spark.read.parquet(folder).select("source_file"))
-    (
-        files.distinct()
-        .select("source_file", F.lit(load.run_id).alias("run_id"))
-        .write.mode("errorifexists")
-        .parquet(f"{load.target}/_loaded_files/run_id={load.run_id}")
-    )
+    # The run id is the folder name, read back as a partition column.
+    files.distinct().write.mode("errorifexists").parquet(f"{load.target}/_loaded_files/run_id={load.run_id}")
 
 
 def append_new_files(
@@ -140,8 +139,8 @@ def _latest_version(spark: SparkSession, store: str) -> int | None:
     commits = f"{store}/_commits"
     if not path_exists(spark, commits):
         return None
-    row = spark.read.parquet(commits).agg(F.max("version")).first()
-    return None if row is None else row[0]
+    row = spark.read.schema(COMMITS_SCHEMA).parquet(commits).agg(F.max("version")).first()
+    return None if row is None or row[0] is None else int(row[0])
 
 
 def read_sets(spark: SparkSession, store: str) -> DataFrame:
@@ -154,7 +153,8 @@ def read_sets(spark: SparkSession, store: str) -> DataFrame:
 
 def _write_version(spark: SparkSession, store: str, version: int, sets: DataFrame) -> None:
     sets.write.mode("errorifexists").parquet(f"{store}/data/version={version}")
-    spark.range(1).select(F.lit(version).cast("bigint").alias("version")).write.mode("errorifexists").parquet(
+    # The commit marker: its folder name carries the version.
+    spark.range(1).select(F.current_timestamp().alias("committed_at")).write.mode("errorifexists").parquet(
         f"{store}/_commits/version={version}"
     )
 
