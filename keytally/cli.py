@@ -17,6 +17,11 @@ Streaming jobs follow a landing folder and keep their state in a checkpoint:
 
 With ``--once`` the query processes the files present and stops; without it
 the query keeps running and picks up new files every ``--every`` interval.
+
+Any ready-made job over the stored tables can be run and its result written
+as Parquet:
+
+    keytally run passenger_summary --tables /data/tables --output results/passengers
 """
 
 from __future__ import annotations
@@ -94,6 +99,33 @@ def stream_main(argv: list[str]) -> int:
     return 0
 
 
+def table_jobs() -> dict:
+    """Every ``run_<name>(spark, tables_dir)`` job of the plan modules, by name."""
+    from keytally.plans import city_lines, city_records, estimates, flight_lines, flight_records, flight_sets
+    from keytally.plans import maintenance, quality
+
+    found = {}
+    for module in (flight_lines, city_lines, city_records, flight_records, flight_sets, estimates, maintenance, quality):
+        for attr in dir(module):
+            if attr.startswith("run_") and callable(getattr(module, attr)):
+                found[attr[len("run_"):]] = getattr(module, attr)
+    return found
+
+
+def run_main(argv: list[str]) -> int:
+    jobs_by_name = table_jobs()
+    parser = argparse.ArgumentParser(prog="keytally run")
+    parser.add_argument("job", choices=sorted(jobs_by_name))
+    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the result as Parquet")
+    parser.add_argument("--master", default=None)
+    args = parser.parse_args(argv)
+    spark = build_session(args.master, app_name=f"keytally-run-{args.job}")
+    jobs_by_name[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.output)
+    print(json.dumps({"job": args.job, "outputs": [args.output]}))
+    return 0
+
+
 def read_input(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     if fmt == "parquet":
         return spark.read.parquet(path)
@@ -104,6 +136,8 @@ def main(argv: list[str] | None = None) -> int:
     argv = sys.argv[1:] if argv is None else argv
     if argv[:1] == ["stream"]:
         return stream_main(argv[1:])
+    if argv[:1] == ["run"]:
+        return run_main(argv[1:])
     parser = argparse.ArgumentParser(prog="keytally", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--input", required=True)

@@ -80,3 +80,13 @@ def test_missing_input_raises(spark, scratch):
 
     with pytest.raises(Exception, match="(?i)path does not exist|PATH_NOT_FOUND"):
         scan_lines(spark, os.path.join(scratch, "absent")).collect()
+
+
+def test_cli_runs_table_jobs(spark, scratch, sf001):
+    from keytally.cli import table_jobs
+
+    assert {"passenger_summary", "country_summary", "most_frequent_flyers", "approx_heavy_flyers"} <= set(table_jobs())
+    out = os.path.join(scratch, "summary")
+    assert main(["run", "country_summary", "--tables", sf001, "--output", out]) == 0
+    got = spark.read.parquet(out)
+    assert got.columns[0] == "country" and got.count() > 0
