@@ -11,13 +11,15 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.fields import has_fields
 from keytally.plans import city_lines as cl
 from keytally.plans import flight_lines as fl
-from keytally.session import checkpoint_root, path_exists
+from keytally.session import checkpoint_root, fresh_work_dir, path_exists
+from keytally.sinks.text import read_lines
+from keytally.sources.tables import read_table
 from keytally.sinks.text import write_key_values, write_leaders
 from keytally.sources.cities import CITY_SEP, MIN_CITY_FIELDS, city_line_errors
 from keytally.sources.flights import FLIGHT_SEP, MIN_FLIGHT_FIELDS, malformed_flight_lines, parse_flight_lines
@@ -123,3 +125,27 @@ def load_city_lines_job(
     cl.load_city_lines(lines).write.mode("errorifexists").parquet(cities_out)
     city_line_errors(lines).write.mode("errorifexists").parquet(quarantine_out)
     return JobResult([cities_out, quarantine_out])
+
+
+def run_flyer_leader_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the leader line of the landed flight lines to a new folder and return it as read back."""
+    out = fresh_work_dir(spark, "leader-line")
+    most_frequent_flyers_job(read_table(spark, tables_dir, "flight_lines"), out)
+    return read_lines(spark, out)
+
+
+def run_largest_city_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the sorted largest-city report of the census lines and return its lines as read back."""
+    out = fresh_work_dir(spark, "largest-city-report")
+    largest_city_by_country_job(read_table(spark, tables_dir, "city_lines"), out)
+    return read_lines(spark, out)
+
+
+FLYER_LEADER_LINE_SQL = f"""
+SELECT '[' || string_agg(passenger_id, ', ' ORDER BY passenger_id) || '] : ' || flight_count AS value
+FROM ({fl.MOST_FREQUENT_FLYERS_SQL}) GROUP BY flight_count
+"""
+
+LARGEST_CITY_REPORT_SQL = f"""
+SELECT country || chr(9) || city || ' ' || population AS value FROM ({cl.LARGEST_CITY_BY_COUNTRY_SQL})
+"""

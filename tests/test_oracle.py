@@ -8,6 +8,7 @@ from keytally.plans import (
     flight_lines,
     flight_records,
     flight_sets,
+    jobs,
     maintenance,
     quality,
 )
@@ -60,6 +61,8 @@ CASES = [
     (quality.run_city_name_collisions, quality.CITY_NAME_COLLISIONS_SQL),
     (quality.run_passenger_travel_spans, quality.PASSENGER_TRAVEL_SPANS_SQL),
     (quality.run_busiest_routes_by_month, quality.BUSIEST_ROUTES_BY_MONTH_SQL),
+    (jobs.run_flyer_leader_line, jobs.FLYER_LEADER_LINE_SQL),
+    (jobs.run_largest_city_report, jobs.LARGEST_CITY_REPORT_SQL),
 ]
 
 
