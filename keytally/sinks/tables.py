@@ -24,7 +24,11 @@ LOADED_FILES_SCHEMA = T.StructType(
     [T.StructField("source_file", T.StringType()), T.StructField("run_id", T.StringType())]
 )
 COMMITS_SCHEMA = T.StructType(
-    [T.StructField("committed_at", T.TimestampType()), T.StructField("version", T.LongType())]
+    [
+        T.StructField("committed_at", T.TimestampType()),
+        T.StructField("full", T.BooleanType()),
+        T.StructField("version", T.LongType()),
+    ]
 )
 
 
@@ -133,37 +137,63 @@ def read_quarantine(spark: SparkSession, target: str, schema: T.StructType | Non
 
 # ---------------------------------------------------------------------------
 # Versioned per-key set table with upserts
+#
+# Version 0 holds every key. An upsert writes a new version holding only the
+# keys it touched, with their whole new sets, then a commit marker. A reader
+# takes, for every key, its row from the newest committed version, starting
+# at the newest full snapshot; compaction writes such a snapshot.
 
 
-def _latest_version(spark: SparkSession, store: str) -> int | None:
+def _commits(spark: SparkSession, store: str) -> DataFrame | None:
     commits = f"{store}/_commits"
     if not path_exists(spark, commits):
         return None
-    row = spark.read.schema(COMMITS_SCHEMA).parquet(commits).agg(F.max("version")).first()
-    return None if row is None or row[0] is None else int(row[0])
+    return spark.read.schema(COMMITS_SCHEMA).parquet(commits)
 
 
-def read_sets(spark: SparkSession, store: str) -> DataFrame:
-    """The latest committed version of a set table."""
-    v = _latest_version(spark, store)
-    if v is None:
+def _versions(spark: SparkSession, store: str) -> tuple[int | None, int | None]:
+    """(latest committed version, latest committed full snapshot)."""
+    commits = _commits(spark, store)
+    if commits is None:
+        return None, None
+    row = commits.agg(F.max("version"), F.max(F.when(F.col("full"), F.col("version")))).first()
+    if row is None or row[0] is None:
+        return None, None
+    return int(row[0]), int(row[1])
+
+
+def _current(spark: SparkSession, store: str, key: str, only: DataFrame | None = None) -> DataFrame:
+    latest, base = _versions(spark, store)
+    if latest is None:
         raise FileNotFoundError(f"no committed version in {store}")
-    return spark.read.parquet(f"{store}/data/version={v}")
+    committed = _commits(spark, store).where(F.col("version") >= base).select("version")
+    data = spark.read.parquet(f"{store}/data").where(F.col("version").between(base, latest))
+    data = data.join(committed, "version", "left_semi")
+    if only is not None:
+        data = data.join(only, key, "left_semi")
+    values = [c for c in data.columns if c not in (key, "version")]
+    newest = data.groupBy(key).agg(F.max_by(F.struct(*values), "version").alias("_v"))
+    return newest.select(key, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def _write_version(spark: SparkSession, store: str, version: int, sets: DataFrame) -> None:
-    sets.write.mode("errorifexists").parquet(f"{store}/data/version={version}")
-    # The commit marker: its folder name carries the version.
-    spark.range(1).select(F.current_timestamp().alias("committed_at")).write.mode("errorifexists").parquet(
-        f"{store}/_commits/version={version}"
-    )
+def _commit_version(spark: SparkSession, store: str, version: int, rows: DataFrame, full: bool) -> None:
+    rows.write.mode("errorifexists").parquet(f"{store}/data/version={version}")
+    # The commit marker, written last; its folder name carries the version.
+    spark.range(1).select(
+        F.current_timestamp().alias("committed_at"), F.lit(full).alias("full")
+    ).write.mode("errorifexists").parquet(f"{store}/_commits/version={version}")
 
 
 def create_sets(spark: SparkSession, store: str, sets: DataFrame) -> None:
     """Start a set table at version 0 from ``key, items, item_count`` rows."""
-    if _latest_version(spark, store) is not None:
+    if _versions(spark, store)[0] is not None:
         raise FileExistsError(store)
-    _write_version(spark, store, 0, sets)
+    _commit_version(spark, store, 0, sets, full=True)
+
+
+def read_sets(spark: SparkSession, store: str, key: str = "passenger_id") -> DataFrame:
+    """The current table: every key with its set from the newest committed version holding it."""
+    return _current(spark, store, key)
 
 
 def upsert_sets(
@@ -171,21 +201,29 @@ def upsert_sets(
 ) -> int:
     """Add (key, item) pairs to a set table of ``key, items, count``; returns the new version.
 
-    Pairs with a NULL key or item are ignored. Keys untouched by ``pairs``
-    are copied as they are; only touched keys are exploded, merged with
-    their new items, deduplicated and regathered. The new version is
-    written beside the old one and committed last, so a failed run leaves
-    the table as it was. Applying the same pairs twice gives the same sets.
+    Pairs with a NULL key or item are ignored. Only the keys the pairs touch
+    are read (a semi-join that adaptive execution broadcasts while the
+    touched keys are few), merged with their new items, deduplicated,
+    regathered and written as the new version; untouched keys are neither
+    read back nor copied. The version is committed last, so a failed run
+    leaves the table as it was, and applying the same pairs twice gives the
+    same sets.
     """
-    v = _latest_version(spark, store)
-    if v is None:
+    latest, _ = _versions(spark, store)
+    if latest is None:
         raise FileNotFoundError(f"no committed version in {store}")
-    current = spark.read.parquet(f"{store}/data/version={v}")
     new_pairs = pairs.where(F.col(key).isNotNull() & F.col(item).isNotNull()).select(key, F.col(item).alias("_item"))
     touched = new_pairs.select(key).distinct()
-    state_pairs = current.join(touched, key, "left_semi").select(key, F.explode(items).alias("_item"))
-    grown = collect_set_by_key(state_pairs.unionByName(new_pairs), key, "_item", items)
-    untouched = current.join(touched, key, "left_anti").select(key, items, count)
-    result = untouched.unionByName(grown.select(key, items, F.size(items).cast("bigint").alias(count)))
-    _write_version(spark, store, v + 1, result)
-    return v + 1
+    stored = _current(spark, store, key, only=touched).select(key, F.explode(items).alias("_item"))
+    grown = collect_set_by_key(stored.unionByName(new_pairs), key, "_item", items)
+    _commit_version(spark, store, latest + 1, grown.select(key, items, F.size(items).cast("bigint").alias(count)), False)
+    return latest + 1
+
+
+def compact_sets(spark: SparkSession, store: str, key: str = "passenger_id") -> int:
+    """Write the current table as a full snapshot, so readers start from it; returns its version."""
+    latest, _ = _versions(spark, store)
+    if latest is None:
+        raise FileNotFoundError(f"no committed version in {store}")
+    _commit_version(spark, store, latest + 1, _current(spark, store, key), full=True)
+    return latest + 1

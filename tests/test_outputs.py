@@ -15,7 +15,7 @@ from keytally.plans.maintenance import (
     read_flight_table,
     upsert_flight_records,
 )
-from keytally.sinks.tables import read_sets, stage_new_files
+from keytally.sinks.tables import compact_sets, read_sets, stage_new_files
 from keytally.sinks.text import write_chunks
 from keytally.sources.flights import malformed_flight_lines, parse_flight_lines
 from keytally.sources.tables import read_table, scan_lines
@@ -117,6 +117,13 @@ def test_upsert_sets(spark, scratch):
     upsert_flight_records(spark, store, records)
     again = sorted((r.passenger_id, list(r.flight_ids), r.flight_count) for r in read_sets(spark, store).collect())
     assert again == expected
+    # Untouched keys are not rewritten: the last version holds only touched ones.
+    last = spark.read.parquet(os.path.join(store, "data", "version=2"))
+    assert sorted(r.passenger_id for r in last.collect()) == ["p", "r"]
+    compact_sets(spark, store)
+    upsert_flight_records(spark, store, spark.createDataFrame([("q", "a")], "passenger_id string, flight_id string"))
+    final = sorted((r.passenger_id, list(r.flight_ids), r.flight_count) for r in read_sets(spark, store).collect())
+    assert final == [("p", ["a", "b", "c", "d"], 4), ("q", ["a", "z"], 2), ("r", ["x"], 1)]
 
 
 def test_read_table_prunes_columns(spark, sf001):
