@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keytally.functions.validation import LARGE_CITY_THRESHOLD
 from keytally.operators.aggregates import argmax_struct, count_above_by_key, sum_by_key
 from keytally.sources.cities import city_line_errors, city_rows, scan_cities
+from keytally.sources.flights import line_ids
 from keytally.sources.tables import read_table
 
 
@@ -72,7 +73,7 @@ def census_summary(
 
 def load_city_lines(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
     """Valid lines as typed rows: ``line_id, source_file, city, country, population``."""
-    return city_rows(lines, on_malformed, keep=("line_id", "source_file"))
+    return city_rows(lines, on_malformed, keep=line_ids(lines))
 
 
 def run_population_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:

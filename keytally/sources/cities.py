@@ -18,7 +18,7 @@ from keytally.functions.validation import (
     valid_population_text,
     valid_population_value,
 )
-from keytally.sources.flights import project_fields
+from keytally.sources.flights import line_ids, project_fields
 from keytally.sources.tables import scan_lines
 
 # Census lines: tab-separated; city in field 1, country in field 2, raw
@@ -58,9 +58,9 @@ def city_line_errors(lines: DataFrame) -> DataFrame:
     ``short`` (fewer than five fields), then ``bad_country``, then
     ``bad_population``.
     """
+    ids = line_ids(lines)
     raw = lines.select(
-        "line_id",
-        "source_file",
+        *ids,
         has_fields("value", CITY_SEP, MIN_CITY_FIELDS).alias("_long_enough"),
         split_fields("value", CITY_SEP).alias("_parts"),
     )
@@ -71,7 +71,7 @@ def city_line_errors(lines: DataFrame) -> DataFrame:
         .when(~valid_country(country), F.lit("bad_country"))
         .when(~valid_population_text(population), F.lit("bad_population"))
     )
-    return raw.select("line_id", "source_file", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return raw.select(*ids, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def valid_city_records(records: DataFrame) -> DataFrame:

@@ -21,6 +21,11 @@ PASSENGER_FIELD, FLIGHT_FIELD = 0, 1
 MIN_FLIGHT_FIELDS = 2
 
 
+def line_ids(lines: DataFrame) -> tuple[str, ...]:
+    """The identifying columns a table of lines carries: ``line_id`` and ``source_file`` when present."""
+    return tuple(c for c in ("line_id", "source_file") if c in lines.columns)
+
+
 def _check_mode(on_malformed: str) -> None:
     if on_malformed not in ("drop", "fail"):
         raise ValueError(f"on_malformed must be 'drop' or 'fail', not {on_malformed!r}")
@@ -84,10 +89,7 @@ def malformed_flight_lines(lines: DataFrame) -> DataFrame:
     reason: Column = F.when(~has_fields("value", FLIGHT_SEP, 1), F.lit("no_fields")).when(
         ~has_fields("value", FLIGHT_SEP, MIN_FLIGHT_FIELDS), F.lit("one_field")
     )
-    return (
-        lines.select("line_id", "source_file", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    return lines.select(*line_ids(lines), reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def parse_flight_lines(lines: DataFrame, on_malformed: str = "drop", extra: tuple[str, ...] = ()) -> DataFrame:
@@ -98,7 +100,7 @@ def parse_flight_lines(lines: DataFrame, on_malformed: str = "drop", extra: tupl
     after the sixth are ignored. ``line_id`` and ``source_file`` are kept
     when present, and so are the columns named in ``extra``, after the others.
     """
-    keep = tuple(c for c in ("line_id", "source_file") if c in lines.columns)
+    keep = line_ids(lines)
     raw = project_fields(
         lines,
         FLIGHT_SEP,

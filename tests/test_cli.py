@@ -90,3 +90,16 @@ def test_cli_runs_table_jobs(spark, scratch, sf001):
     assert main(["run", "country_summary", "--tables", sf001, "--output", out]) == 0
     got = spark.read.parquet(out)
     assert got.columns[0] == "country" and got.count() > 0
+
+
+def test_cli_loads_text_files(spark, scratch):
+    flights = write_lines(os.path.join(scratch, "f.csv"), FLIGHT_LINES)
+    out, bad = os.path.join(scratch, "flights"), os.path.join(scratch, "bad")
+    assert main(["load_flight_lines", "--input", flights, "--output", out, "--output", bad]) == 0
+    assert spark.read.parquet(out).count() == 11
+    assert sorted(r.reason for r in spark.read.parquet(bad).collect()) == ["no_fields"] + ["one_field"] * 3
+    cities = write_lines(os.path.join(scratch, "c.tsv"), CITY_LINES)
+    out, bad = os.path.join(scratch, "cities"), os.path.join(scratch, "bad_cities")
+    assert main(["load_city_lines", "--input", cities, "--output", out, "--output", bad]) == 0
+    assert spark.read.parquet(out).columns == ["source_file", "city", "country", "population"]
+    assert spark.read.parquet(out).count() == 8
