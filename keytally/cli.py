@@ -22,6 +22,7 @@ Any ready-made job over the stored tables can be run and its result written
 as Parquet:
 
     keytally run passenger_summary --tables /data/tables --output results/passengers
+    keytally run passenger_summary --tables /data/tables --explain
 """
 
 from __future__ import annotations
@@ -117,11 +118,18 @@ def run_main(argv: list[str]) -> int:
     parser = argparse.ArgumentParser(prog="keytally run")
     parser.add_argument("job", choices=sorted(jobs_by_name))
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet")
-    parser.add_argument("--output", required=True, help="new folder for the result as Parquet")
+    parser.add_argument("--output", help="new folder for the result as Parquet")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if not args.explain and not args.output:
+        parser.error("--output is required unless --explain is given")
     spark = build_session(args.master, app_name=f"keytally-run-{args.job}")
-    jobs_by_name[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.output)
+    result = jobs_by_name[args.job](spark, args.tables)
+    if args.explain:
+        result.explain("formatted")
+        return 0
+    result.write.mode("errorifexists").parquet(args.output)
     print(json.dumps({"job": args.job, "outputs": [args.output]}))
     return 0
 

@@ -103,3 +103,9 @@ def test_cli_loads_text_files(spark, scratch):
     assert main(["load_city_lines", "--input", cities, "--output", out, "--output", bad]) == 0
     assert spark.read.parquet(out).columns == ["source_file", "city", "country", "population"]
     assert spark.read.parquet(out).count() == 8
+
+
+def test_cli_explains_a_job(spark, sf001, capsys):
+    assert main(["run", "most_frequent_flyers", "--tables", sf001, "--explain"]) == 0
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "BroadcastHashJoin" in plan
