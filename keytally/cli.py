@@ -23,6 +23,12 @@ as Parquet:
 
     keytally run passenger_summary --tables /data/tables --output results/passengers
     keytally run passenger_summary --tables /data/tables --explain
+
+Outputs of long-running streams and set tables are compacted into snapshots
+so that readers skip their older history:
+
+    keytally compact stream --output state/records --key passenger_id
+    keytally compact sets --output tables/flight_sets
 """
 
 from __future__ import annotations
@@ -134,6 +140,27 @@ def run_main(argv: list[str]) -> int:
     return 0
 
 
+def compact_main(argv: list[str]) -> int:
+    from keytally.sinks.tables import compact_sets
+    from keytally.streaming.sinks import compact
+
+    parser = argparse.ArgumentParser(prog="keytally compact")
+    parser.add_argument("kind", choices=["stream", "sets"])
+    parser.add_argument("--output", required=True, help="stream output folder or set table folder")
+    parser.add_argument("--key", action="append", help="key column(s) of a stream output")
+    parser.add_argument("--master", default=None)
+    args = parser.parse_args(argv)
+    spark = build_session(args.master, app_name=f"keytally-compact-{args.kind}")
+    if args.kind == "stream":
+        if not args.key:
+            parser.error("--key is required for a stream output")
+        upto = compact(spark, args.output, args.key)
+    else:
+        upto = compact_sets(spark, args.output, (args.key or ["passenger_id"])[0])
+    print(json.dumps({"compacted": args.output, "upto": upto}))
+    return 0
+
+
 def read_input(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     if fmt == "parquet":
         return spark.read.parquet(path)
@@ -146,6 +173,8 @@ def main(argv: list[str] | None = None) -> int:
         return stream_main(argv[1:])
     if argv[:1] == ["run"]:
         return run_main(argv[1:])
+    if argv[:1] == ["compact"]:
+        return compact_main(argv[1:])
     parser = argparse.ArgumentParser(prog="keytally", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--input", required=True)

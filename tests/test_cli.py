@@ -61,8 +61,14 @@ def test_cli_stream_once(spark, scratch):
     assert main(argv) == 0
     write_lines(os.path.join(landing, "b.csv"), FLIGHT_LINES[8:])
     assert main(argv) == 0
-    got = dict((r.passenger_id, r.record_count) for r in read_latest(spark, os.path.join(scratch, "out"), ["passenger_id"]).collect())
-    assert got == {"": 1, '"Q': 1, "A": 3, "B": 2, "C": 4, "D": 1, "E": 1, "a": 1}
+    expected = {"": 1, '"Q': 1, "A": 3, "B": 2, "C": 4, "D": 1, "E": 1, "a": 1}
+    out = os.path.join(scratch, "out")
+    got = dict((r.passenger_id, r.record_count) for r in read_latest(spark, out, ["passenger_id"]).collect())
+    assert got == expected
+    assert main(["compact", "stream", "--output", out, "--key", "passenger_id"]) == 0
+    assert os.path.isdir(os.path.join(out, "_snapshots"))
+    got = dict((r.passenger_id, r.record_count) for r in read_latest(spark, out, ["passenger_id"]).collect())
+    assert got == expected
 
 
 def test_shuffle_partitions_follow_input_size():
