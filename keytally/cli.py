@@ -112,7 +112,8 @@ def table_jobs() -> dict:
     from keytally.plans import maintenance, quality
 
     found = {}
-    for module in (flight_lines, city_lines, city_records, flight_records, flight_sets, estimates, maintenance, quality):
+    modules = (flight_lines, city_lines, city_records, flight_records, flight_sets, estimates, maintenance, quality, jobs)
+    for module in modules:
         for attr in dir(module):
             if attr.startswith("run_") and callable(getattr(module, attr)):
                 found[attr[len("run_"):]] = getattr(module, attr)
