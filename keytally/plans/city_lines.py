@@ -8,7 +8,7 @@ the list of invalid lines with their reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.validation import LARGE_CITY_THRESHOLD
@@ -18,7 +18,7 @@ from keytally.sources.flights import line_ids
 from keytally.sources.tables import read_table
 
 
-def _blank_zero_city(city: F.Column, population: F.Column) -> F.Column:
+def _blank_zero_city(city: Column, population: Column) -> Column:
     # A country whose largest population is 0 reports no city.
     return F.when(population == 0, F.lit("")).otherwise(city)
 
