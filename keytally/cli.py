@@ -85,12 +85,19 @@ def stream_main(argv: list[str]) -> int:
     parser.add_argument("--files-per-batch", type=int, default=1)
     parser.add_argument("--once", action="store_true", help="process the landed files, then stop")
     parser.add_argument("--every", default="10 seconds", help="trigger interval when running continuously")
+    parser.add_argument(
+        "--state-partitions",
+        type=int,
+        default=None,
+        help="partitions of the streaming state; fixed when the checkpoint is first created",
+    )
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     updates, schema = STREAMS[args.job]
     if args.job == "distinct_flight_records" and args.format != "parquet":
         parser.error("distinct_flight_records reads landed Parquet records")
-    spark = build_session(args.master, app_name=f"keytally-stream-{args.job}")
+    conf = {} if args.state_partitions is None else {"spark.sql.shuffle.partitions": str(args.state_partitions)}
+    spark = build_session(args.master, app_name=f"keytally-stream-{args.job}", **conf)
     if args.format == "parquet":
         source = landed_table_stream(spark, args.landing, schema, args.files_per_batch)
     else:
