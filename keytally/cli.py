@@ -96,19 +96,24 @@ def stream_main(argv: list[str]) -> int:
     updates, schema = STREAMS[args.job]
     if args.job == "distinct_flight_records" and args.format != "parquet":
         parser.error("distinct_flight_records reads landed Parquet records")
-    conf = {} if args.state_partitions is None else {"spark.sql.shuffle.partitions": str(args.state_partitions)}
-    spark = build_session(args.master, app_name=f"keytally-stream-{args.job}", **conf)
+    spark = build_session(args.master, app_name=f"keytally-stream-{args.job}")
     if args.format == "parquet":
         source = landed_table_stream(spark, args.landing, schema, args.files_per_batch)
     else:
         source = landed_text_stream(spark, args.landing, args.files_per_batch)
     every = None if args.once else args.every
     if args.job == "most_frequent_flyers":
-        query = streams.start_most_frequent_flyers(source, args.output, args.checkpoint, args.once, every)
+        query = streams.start_most_frequent_flyers(
+            source, args.output, args.checkpoint, args.once, every, state_partitions=args.state_partitions
+        )
     elif args.job == "distinct_flight_records":
-        query = streams.start_distinct_records(source, args.output, args.checkpoint, args.once, every)
+        query = streams.start_distinct_records(
+            source, args.output, args.checkpoint, args.once, every, state_partitions=args.state_partitions
+        )
     else:
-        query = start_keyed_updates(updates(source), args.output, args.checkpoint, args.once, every)
+        query = start_keyed_updates(
+            updates(source), args.output, args.checkpoint, args.once, every, state_partitions=args.state_partitions
+        )
     query.awaitTermination()
     return 0
 

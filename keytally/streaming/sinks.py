@@ -30,6 +30,24 @@ def batch_path(output: str, batch_id: int) -> str:
     return f"{output}/{BATCH_COLUMN}={batch_id}"
 
 
+def start_with_partitions(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start a query, its state split into ``state_partitions`` parts when given.
+
+    A streaming query takes its shuffle partition count, and so the number
+    of state parts, from the session when it starts; the count is then kept
+    in the checkpoint. The session setting is changed only around the start.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start(
     stream: DataFrame,
     checkpoint: str,
@@ -38,6 +56,7 @@ def start(
     available_now: bool = True,
     processing_time: str | None = None,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a ``foreachBatch`` query; with ``available_now`` it stops after the files present."""
     w = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
@@ -47,7 +66,7 @@ def start(
         w = w.trigger(processingTime=processing_time)
     elif available_now:
         w = w.trigger(availableNow=True)
-    return w.start()
+    return start_with_partitions(w, stream.sparkSession, state_partitions)
 
 
 def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
@@ -56,14 +75,20 @@ def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
 
 
 def start_keyed_updates(
-    updates: DataFrame, output: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+    updates: DataFrame,
+    output: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run an update-mode aggregate, writing the changed rows of every batch under ``output``."""
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         write_batch(df, output, batch_id)
 
-    return start(updates, checkpoint, on_batch, "update", available_now, processing_time)
+    return start(updates, checkpoint, on_batch, "update", available_now, processing_time,
+                 state_partitions=state_partitions)
 
 
 def _latest_of(data: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
