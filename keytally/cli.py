@@ -108,7 +108,7 @@ def stream_main(argv: list[str]) -> int:
         )
     elif args.job == "distinct_flight_records":
         query = streams.start_distinct_records(
-            source, args.output, args.checkpoint, args.once, every, state_partitions=args.state_partitions
+            source, args.output, args.checkpoint, args.once, every
         )
     else:
         query = start_keyed_updates(

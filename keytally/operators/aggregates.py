@@ -126,20 +126,22 @@ def merge_sets_by_key(
 
     Sets are exploded to (key, item) pairs and deduplicated before they are
     gathered again, so overlapping batches shrink map-side. With
-    ``count_alias`` the number of merged rows per key is added; it comes
-    from a second aggregate over the same input, joined on the key.
+    ``count_alias`` the number of merged rows per key is added: each row is
+    counted at its first item. Keys with empty or NULL sets only keep an
+    empty set, and NULL keys form one group.
     """
     ks = _keys(keys)
     frames = [sets] if isinstance(sets, DataFrame) else list(sets)
     rows = frames[0].select(*ks, items)
     for other in frames[1:]:
         rows = rows.unionByName(other.select(*ks, items))
-    pairs = rows.select(*ks, F.explode(items).alias("_item"))
-    merged = collect_set_by_key(pairs, ks, "_item", alias or items)
-    if count_alias is None:
-        return merged
-    counts = count_by_key(rows, ks, count_alias)
-    return merged.join(counts, ks, "inner") if ks else merged
+    exploded = rows.select(*ks, F.posexplode_outer(items).alias("_at", "_item"))
+    first = F.when(F.coalesce("_at", F.lit(0)) == 0, 1)
+    pairs = exploded.groupBy(*ks, "_item").agg(F.count(first).alias("_rows"))
+    merged = [F.array_sort(F.collect_list("_item")).alias(alias or items)]
+    if count_alias is not None:
+        merged.append(F.sum("_rows").alias(count_alias))
+    return pairs.groupBy(*ks).agg(*merged)
 
 
 def distinct_records(df: DataFrame, key: str, copies_identical: bool = True) -> DataFrame:

@@ -1,19 +1,16 @@
 """Leaders with ties kept, and deterministic ordering.
 
-``orderBy().limit(1)`` would drop ties. Here the maximum is computed by an
-aggregate and the rows holding it are found with an equi-join on the score.
-The global maximum is a one-row table, so its join is a broadcast of a
-proven single row. A per-group maximum has one row per group; adaptive
-execution broadcasts it only when its measured size is under the broadcast
-threshold and otherwise keeps a shuffle join, splitting skewed partitions.
-No rows are funnelled into one partition, however many tie.
+``orderBy().limit(1)`` would drop ties. The global maximum is a one-row table,
+so the rows holding it are found by a broadcast of a proven single row. Within
+groups, rows are ranked by score and those of rank 1 kept: every task passes on
+only its own leaders of a group, so a group with very many rows shuffles few.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,13 +24,10 @@ def top_with_ties(df: DataFrame, score: str) -> DataFrame:
 
 
 def top_with_ties_by_group(df: DataFrame, groups: str | Sequence[str], score: str) -> DataFrame:
-    """Every row whose ``score`` equals the maximum of its group, all ties kept."""
+    """Every row whose ``score`` equals the maximum of its group, all ties kept; NULL groups count as one."""
     gs = [groups] if isinstance(groups, str) else list(groups)
-    renamed = [F.col(g).alias(f"_g{i}") for i, g in enumerate(gs)]
-    best = df.groupBy(*gs).agg(F.max(score).alias("_top")).select(*renamed, "_top")
-    # Grouping columns may be NULL; null-safe equality keeps those groups.
-    cond = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(gs)]
-    return df.join(best, cond + [F.col(score) == F.col("_top")], "left_semi")
+    rank = F.rank().over(Window.partitionBy(*gs).orderBy(F.col(score).desc()))
+    return df.where(F.col(score).isNotNull()).withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def sort_by_key(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:

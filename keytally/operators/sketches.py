@@ -39,7 +39,10 @@ def _sketch_input(df: DataFrame, item: str) -> Column:
 def lg_k_for(relative_error: float, sigmas: float = 5.0) -> int:
     """Smallest sketch size (log2 of buckets) whose standard error is ``sigmas`` times below the bound."""
     buckets = (1.04 * sigmas / relative_error) ** 2
-    return min(21, max(4, math.ceil(math.log2(buckets))))
+    size = max(4, math.ceil(math.log2(buckets)))
+    if size > 21:
+        raise ValueError(f"no sketch is large enough for a relative error of {relative_error}")
+    return size
 
 
 def approx_distinct_by_key(

@@ -28,6 +28,20 @@ def population_by_country(lines: DataFrame, on_malformed: str = "drop") -> DataF
     return sum_by_key(city_rows(lines, on_malformed), "country", "population", "total_population")
 
 
+def country_population_shares(lines: DataFrame) -> DataFrame:
+    """``country, total_population, share``: each country's part of all valid inhabitants, largest first.
+
+    Shares are rounded half up to three decimals and NULL when nobody lives
+    anywhere. Equal totals are in byte order of the country.
+    """
+    totals = population_by_country(lines)
+    everyone = totals.agg(F.sum("total_population").cast("decimal(20,0)")).scalar()
+    share = F.try_divide(F.col("total_population").cast("decimal(18,0)"), everyone)
+    return totals.withColumn("share", F.round(share, 3).cast("decimal(4,3)")).orderBy(
+        F.col("total_population").desc(), "country"
+    )
+
+
 def largest_city(cities: DataFrame) -> DataFrame:
     """``country, city, population`` from valid typed city rows; exactly one row per country."""
     best = cities.groupBy("country").agg(argmax_struct("city", "population").alias("_best"))
@@ -155,3 +169,15 @@ SELECT line_id, source_file,
 FROM ({CITY_FIELDS_SQL})
 WHERE NOT (n >= 5 AND regexp_full_match(f[3], '[A-Za-z0-9_-]+') AND regexp_full_match(f[5], '[0-9]{{1,9}}'))
 """
+
+
+def run_country_population_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return country_population_shares(read_table(spark, tables_dir, "city_lines"))
+
+
+COUNTRY_POPULATION_SHARES_SQL = f"""
+WITH t AS ({POPULATION_BY_COUNTRY_SQL}), s AS (SELECT sum(total_population) AS everyone FROM t)
+SELECT country, total_population,
+       CAST((total_population * 2000 + everyone) // nullif(everyone * 2, 0) / 1000.0 AS DECIMAL(4,3)) AS share
+FROM t, s ORDER BY total_population DESC, country
+"""

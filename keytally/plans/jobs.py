@@ -92,9 +92,7 @@ def census_summary_job(
     The per-country summary is checkpointed once (one row per country) and
     the three sorted reports are written from it.
     """
-    for path in (population_out, largest_out, large_out):
-        if path_exists(lines.sparkSession, path):
-            raise FileExistsError(path)
+    _require_new(lines.sparkSession, population_out, largest_out, large_out)
     counted, obs = _observed(lines, CITY_SEP, MIN_CITY_FIELDS)
     checkpoint_root(lines.sparkSession)  # the summary is checkpointed to the shared folder
     summary = cl.census_summary(counted, on_malformed=on_malformed).checkpoint(eager=True)
@@ -104,10 +102,18 @@ def census_summary_job(
     return JobResult([population_out, largest_out, large_out], _malformed(obs, on_malformed))
 
 
+def _require_new(spark: SparkSession, *paths: str) -> None:
+    """Fail before anything is written when an output folder is already there."""
+    for path in paths:
+        if path_exists(spark, path):
+            raise FileExistsError(path)
+
+
 def load_flight_lines_job(
     lines: DataFrame, flights_out: str, quarantine_out: str, on_malformed: str = "drop"
 ) -> JobResult:
     """Write typed flight rows and the quarantined lines (fewer than two fields)."""
+    _require_new(lines.sparkSession, flights_out, quarantine_out)
     if on_malformed == "fail":
         _require_well_formed(lines, FLIGHT_SEP, MIN_FLIGHT_FIELDS)
     parse_flight_lines(lines).write.mode("errorifexists").parquet(flights_out)
@@ -119,6 +125,7 @@ def load_city_lines_job(
     lines: DataFrame, cities_out: str, quarantine_out: str, on_malformed: str = "drop"
 ) -> JobResult:
     """Write typed valid city rows and every invalid line with its reason."""
+    _require_new(lines.sparkSession, cities_out, quarantine_out)
     if on_malformed == "fail":
         _require_well_formed(lines, CITY_SEP, MIN_CITY_FIELDS)
     cl.load_city_lines(lines).write.mode("errorifexists").parquet(cities_out)

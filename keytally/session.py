@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -23,7 +24,7 @@ TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 
 
 def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES,
-                           minimum: int = 8, maximum: int = 200_000) -> int:
+                           minimum: int = 8) -> int:
     """Shuffle partitions so that each holds about ``target_bytes`` of the input.
 
     Adaptive execution coalesces partitions that turn out small after an
@@ -31,7 +32,7 @@ def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITIO
     partition has to hold more than its share of the scanned bytes.
     """
     wanted = -(-max(int(input_bytes), 0) // target_bytes)
-    return max(minimum, min(maximum, wanted))
+    return max(minimum, wanted)
 
 
 def build_session(
@@ -58,13 +59,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under the shared ``spark.checkpoint.dir``.
 
     On a cluster that setting names shared storage, and Spark makes a
-    per-application folder in it. Only when no checkpoint folder is set at
-    all, as in a local test session, a fresh local folder is made and used.
+    per-application folder in it. Without that setting, a session that runs
+    on this machine alone gets a fresh temporary folder; on a cluster, where
+    executors would each write to their own disk, it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current is None:
-        root = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="keytally-")
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if root is None and not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = root or tempfile.mkdtemp(prefix="keytally-")
         sc.setCheckpointDir(root)
         current = sc.getCheckpointDir()
     return current.rstrip("/")

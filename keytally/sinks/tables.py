@@ -28,6 +28,7 @@ COMMITS_SCHEMA = T.StructType(
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("full", T.BooleanType()),
         T.StructField("version", T.LongType()),
+        T.StructField("attempt", T.StringType()),
     ]
 )
 
@@ -51,11 +52,17 @@ class FileLoad:
 
 
 def loaded_files(spark: SparkSession, target: str) -> DataFrame:
-    """The commit log of a file-loaded table: ``source_file, run_id``."""
+    """The commit log of a file-loaded table: ``source_file, run_id``, one run per file.
+
+    A log entry may arrive only in part when a run stops while writing it.
+    The files it names are loaded, and the others are left to the next run.
+    If two loaders add the same file at once, the earlier run holds it.
+    """
     log = f"{target}/_loaded_files"
     if not path_exists(spark, log):
         return spark.createDataFrame([], LOADED_FILES_SCHEMA)
-    return spark.read.schema(LOADED_FILES_SCHEMA).parquet(log)
+    entries = spark.read.schema(LOADED_FILES_SCHEMA).parquet(log)
+    return entries.groupBy("source_file").agg(F.min("run_id").alias("run_id"))
 
 
 def stage_new_files(
@@ -114,24 +121,26 @@ def append_new_files(
 
 
 def _committed(spark: SparkSession, target: str, folder: str, schema: T.StructType | None) -> DataFrame:
-    runs = loaded_files(spark, target).select("run_id").distinct()
     path = f"{target}/{folder}"
     if not path_exists(spark, path):
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
-    # The run log is small but grows with every run, so the join is left to
-    # adaptive execution, which broadcasts it only while it measures small.
-    return spark.read.parquet(path).join(runs, "run_id", "left_semi").drop("run_id")
+    # The log grows with the files, so the join is left to adaptive
+    # execution, which broadcasts it only while it measures small.
+    files = loaded_files(spark, target)
+    data = spark.read.parquet(path)
+    kept = [c for c in data.columns if c != "run_id"]
+    return data.join(files, ["source_file", "run_id"], "left_semi").select(*kept)
 
 
 def read_loaded_rows(spark: SparkSession, target: str, schema: T.StructType | None = None) -> DataFrame:
-    """Rows of committed runs only."""
+    """Rows of committed files only."""
     return _committed(spark, target, "rows", schema)
 
 
 def read_quarantine(spark: SparkSession, target: str, schema: T.StructType | None = None) -> DataFrame:
-    """Quarantined lines of committed runs only."""
+    """Quarantined lines of committed files only."""
     return _committed(spark, target, "_quarantine", schema)
 
 
@@ -141,7 +150,10 @@ def read_quarantine(spark: SparkSession, target: str, schema: T.StructType | Non
 # Version 0 holds every key. An upsert writes a new version holding only the
 # keys it touched, with their whole new sets, then a commit marker. A reader
 # takes, for every key, its row from the newest committed version, starting
-# at the newest full snapshot; compaction writes such a snapshot.
+# at the newest full snapshot; compaction writes such a snapshot. Every
+# attempt writes to a folder of its own, and the marker says which attempt
+# holds the version, so what a failed run left behind is in nobody's way.
+# One writer at a time may change a table.
 
 
 def _commits(spark: SparkSession, store: str) -> DataFrame | None:
@@ -166,9 +178,8 @@ def _current(spark: SparkSession, store: str, key: str, only: DataFrame | None =
     latest, base = _versions(spark, store)
     if latest is None:
         raise FileNotFoundError(f"no committed version in {store}")
-    committed = _commits(spark, store).where(F.col("version") >= base).select("version")
-    data = spark.read.parquet(f"{store}/data").where(F.col("version").between(base, latest))
-    data = data.join(committed, "version", "left_semi")
+    committed = _commits(spark, store).where(F.col("version").between(base, latest)).select("attempt", "version")
+    data = spark.read.parquet(f"{store}/data").join(committed, "attempt").drop("attempt")
     if only is not None:
         data = data.join(only, key, "left_semi")
     values = [c for c in data.columns if c not in (key, "version")]
@@ -177,11 +188,12 @@ def _current(spark: SparkSession, store: str, key: str, only: DataFrame | None =
 
 
 def _commit_version(spark: SparkSession, store: str, version: int, rows: DataFrame, full: bool) -> None:
-    rows.write.mode("errorifexists").parquet(f"{store}/data/version={version}")
-    # The commit marker, written last; its folder name carries the version.
-    spark.range(1).select(
-        F.current_timestamp().alias("committed_at"), F.lit(full).alias("full")
-    ).write.mode("errorifexists").parquet(f"{store}/_commits/version={version}")
+    attempt = _new_run_id()
+    rows.write.mode("errorifexists").parquet(f"{store}/data/attempt={attempt}")
+    # The commit marker, written last: one row in one file, there or not.
+    spark.range(1, numPartitions=1).select(
+        F.current_timestamp().alias("committed_at"), F.lit(full).alias("full"), F.lit(version).cast("bigint").alias("version")
+    ).write.mode("errorifexists").parquet(f"{store}/_commits/attempt={attempt}")
 
 
 def create_sets(spark: SparkSession, store: str, sets: DataFrame) -> None:

@@ -1,6 +1,7 @@
 import math
 import os
 import tempfile
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -64,6 +65,8 @@ def _norm_value(v):
         return None
     if isinstance(v, pd.Timestamp):
         return (v.tz_convert(None) if v.tzinfo else v).to_pydatetime()
+    if isinstance(v, Decimal):
+        return float(v)
     if hasattr(v, "tolist") and not isinstance(v, str):
         v = v.tolist()
     if isinstance(v, (list, tuple)):

@@ -76,7 +76,7 @@ def test_shuffle_partitions_follow_input_size():
 
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(10 * 1024**3) == 80
-    assert shuffle_partitions_for(100 * 1024**4) == 200_000
+    assert shuffle_partitions_for(100 * 1024**4) == 819_200
 
 
 def test_missing_input_raises(spark, scratch):

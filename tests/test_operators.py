@@ -62,3 +62,14 @@ def test_sort_is_byte_order_with_nulls_last(spark):
     # Made-up names: upper case sorts before lower case, accents after ASCII.
     df = spark.createDataFrame([("b",), ("B",), ("é",), (None,), ("a",), ("",)], "k string")
     assert [r.k for r in sort_by_key(df, "k").collect()] == ["", "B", "a", "b", "é", None]
+
+
+def test_merge_sets_keeps_keys_without_items(spark):
+    sets = spark.createDataFrame(
+        [("p", ["a"]), ("p", []), ("q", []), (None, ["b"]), (None, None)], "k string, items array<string>"
+    )
+    merged = merge_sets_by_key(sets, "k", "items", count_alias="n")
+    assert {(r.k, tuple(r["items"]), r.n) for r in merged.collect()} == {("p", ("a",), 2), ("q", (), 1), (None, ("b",), 2)}
+    assert {(r.k, tuple(r["items"])) for r in merge_sets_by_key(sets, "k", "items").collect()} == {
+        ("p", ("a",)), ("q", ()), (None, ("b",))
+    }

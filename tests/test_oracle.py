@@ -56,6 +56,8 @@ CASES = [
     (maintenance.run_export_flight_chunks, maintenance.EXPORT_FLIGHT_CHUNKS_SQL),
     (maintenance.run_upsert_flight_sets, maintenance.UPSERT_FLIGHT_SETS_SQL),
     (maintenance.run_append_new_flight_files, flight_lines.LOAD_FLIGHT_LINES_SQL),
+    (flight_lines.run_passenger_flight_changes, flight_lines.PASSENGER_FLIGHT_CHANGES_SQL),
+    (city_lines.run_country_population_shares, city_lines.COUNTRY_POPULATION_SHARES_SQL),
     (quality.run_repeated_bookings, quality.REPEATED_BOOKINGS_SQL),
     (quality.run_late_flight_lines, quality.LATE_FLIGHT_LINES_SQL),
     (quality.run_city_name_collisions, quality.CITY_NAME_COLLISIONS_SQL),

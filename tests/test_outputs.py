@@ -15,6 +15,7 @@ from keytally.plans.maintenance import (
     read_flight_table,
     upsert_flight_records,
 )
+from keytally.sinks import tables
 from keytally.sinks.tables import compact_sets, read_sets, stage_new_files
 from keytally.sinks.text import write_chunks
 from keytally.sources.flights import malformed_flight_lines, parse_flight_lines
@@ -118,7 +119,8 @@ def test_upsert_sets(spark, scratch):
     again = sorted((r.passenger_id, list(r.flight_ids), r.flight_count) for r in read_sets(spark, store).collect())
     assert again == expected
     # Untouched keys are not rewritten: the last version holds only touched ones.
-    last = spark.read.parquet(os.path.join(store, "data", "version=2"))
+    attempts = sorted(os.listdir(os.path.join(store, "data")), key=lambda d: os.path.getmtime(os.path.join(store, "data", d)))
+    last = spark.read.parquet(os.path.join(store, "data", attempts[-1]))
     assert sorted(r.passenger_id for r in last.collect()) == ["p", "r"]
     compact_sets(spark, store)
     upsert_flight_records(spark, store, spark.createDataFrame([("q", "a")], "passenger_id string, flight_id string"))
@@ -135,3 +137,37 @@ def test_chunks_refuse_embedded_line_ends(spark, scratch):
     lines = spark.createDataFrame([("ok",), ("two\nlines",)], "value string")
     with pytest.raises(Exception, match="line end"):
         write_chunks(lines, os.path.join(scratch, "bad"))
+
+
+def test_upsert_after_a_failed_run(spark, scratch, monkeypatch):
+    store = os.path.join(scratch, "sets")
+    sets = spark.createDataFrame([("p", ["a"], 1)], "passenger_id string, flight_ids array<string>, flight_count bigint")
+    new = spark.createDataFrame([("p", "b")], "passenger_id string, flight_id string")
+    failing = F.udf(lambda x: 1 / 0, "string")
+    tables.create_sets(spark, store, sets)
+    with pytest.raises(Exception, match="ZeroDivisionError"):  # stopped while writing data
+        upsert_flight_records(spark, store, new.withColumn("flight_id", failing("flight_id")))
+
+    def stopped(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:  # stopped between data and commit marker
+        m.setattr(type(spark), "range", stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            upsert_flight_records(spark, store, new)
+    assert [list(r.flight_ids) for r in read_sets(spark, store).collect()] == [["a"]]
+    assert upsert_flight_records(spark, store, new) == 1
+    assert [list(r.flight_ids) for r in read_sets(spark, store).collect()] == [["a", "b"]]
+
+
+def test_file_load_with_half_a_commit_log(spark, scratch):
+    target = os.path.join(scratch, "flights")
+    lines = spark.createDataFrame(
+        [(i, f"file{i % 4}", f"P{i},F{i}") for i in range(12)], "line_id bigint, source_file string, value string"
+    )
+    load = stage_new_files(spark, lines, target, parse_flight_lines)
+    files = spark.createDataFrame([("file0",), ("file1",)], "source_file string")
+    files.write.parquet(f"{target}/_loaded_files/run_id={load.run_id}")  # all of the log that arrived
+    assert read_flight_table(spark, target).count() == 6
+    assert load_new_flight_files(spark, lines, target)
+    assert sorted(r.line_id for r in read_flight_table(spark, target).collect()) == list(range(12))
