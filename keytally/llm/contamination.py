@@ -52,7 +52,7 @@ class ItemIndex:
         self.question_runs, question_terms = self._runs_and_terms(questions)
         self.answer_runs, answer_terms = self._runs_and_terms(answers)
         terms = [np.concatenate(x) for x in zip(question_terms, answer_terms, strict=True)]
-        lengths = np.array([len(x) for x in terms])
+        lengths = np.array([len(x) for x in terms], np.int64)
         item = np.repeat(np.arange(len(terms)), lengths)
         self.vocabulary, term = np.unique(np.concatenate([*terms, np.empty(0, np.uint64)]), return_inverse=True)
         pairs, often = np.unique(term * len(terms) + item, return_counts=True)

@@ -80,7 +80,7 @@ def near_duplicates(
     exact = connected_components(_confirmed_links(docs, members, shingle_words, similar_percent))
 
     class_ids = usable.groupBy(*same_set).agg(F.min("id").alias("class_id"))
-    component = F.coalesce("component", "class_id", "id")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "class_id", "id"))
     return (
         signed.join(class_ids, same_set, "left")
         .join(exact.withColumnRenamed("node", "class_id"), "class_id", "left")

@@ -68,7 +68,7 @@ def units(t: Texts) -> Words:
     joined = np.zeros(len(single), bool)
     joined[1:] = single[1:] & single[:-1] & (w.text[1:] == w.text[:-1])
     first = np.flatnonzero(~joined)
-    last = np.append(first[1:], len(single)) - 1
+    last = np.append(first, len(single))[1:] - 1
     merged = w.hash.copy()
     np.add.at(merged, first[np.cumsum(~joined) - 1][joined], w.hash[joined] * np.uint64(0x9E3779B97F4A7C15))
     bounds = np.searchsorted(first, w.bounds)
@@ -138,7 +138,12 @@ def _landmark_table(landmarks: list[bytes]) -> np.ndarray:
 
 
 class _Likeness:
-    """Summed kernel values of texts with the landmarks; each distinct word is compared once."""
+    """Kernel values of texts with the landmarks: the sum over the different words of each text.
+
+    However often a text repeats a word, it counts once, so that a long text
+    of harmless repetition does not outweigh an insult. A task compares each
+    word with the landmarks only when it first meets it.
+    """
 
     def __init__(self, landmarks: tuple[bytes, ...]) -> None:
         self.table = _landmark_table(list(landmarks))
@@ -166,7 +171,8 @@ class _Likeness:
         rows = self.row[np.searchsorted(self.known, distinct)][inverse]
         out = np.zeros((len(t.offsets) - 1, self.table.shape[1]))
         alike = np.flatnonzero(rows)
-        np.add.at(out, w.text[alike], self.values[rows[alike]])
+        text, row = np.divmod(np.unique(w.text[alike] * len(self.values) + rows[alike]), len(self.values))
+        np.add.at(out, text, self.values[row])
         return out
 
 
