@@ -6,7 +6,10 @@ from keytally.llm.contamination import find_contamination, questions_and_answers
 def test_finds_planted_items_only(spark, documents):
     rng = random.Random(8)
     vocabulary = [f"{a}{b}" for a in "the on ha er in".split() for b in "st re nd ou ly ti ea wh".split()]
-    text = lambda n: " ".join(rng.choices(vocabulary, k=n))
+
+    def text(n):
+        return " ".join(rng.choices(vocabulary, k=n))
+
     items = [(k, f"{text(rng.randrange(10, 40))}. {text(rng.randrange(1, 12))}.") for k in range(60)]
     items += [(60, None), (61, ""), (62, "?!")]
     docs, planted = [(0, None), (1, ""), (2, "short")], set()

@@ -23,7 +23,9 @@ def test_rules_by_host_path_and_word(spark):
 
 
 def test_revisits_refer_to_the_latest_earlier_response(spark):
-    at = lambda d: datetime(2024, 1, d)
+    def at(day):
+        return datetime(2024, 1, day)
+
     html = {"content-type": "text/html", "etag": '"a"', "date": "1"}
     rows = [
         (1, "http://www.x.org/p?utm_source=f", at(1), False, "d1", html),
