@@ -40,7 +40,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from keytally.plans import jobs
-from keytally.session import build_session
+from keytally.session import build_session, size_shuffles
 from keytally.sources.tables import scan_lines
 from keytally.streaming import jobs as streams
 from keytally.streaming.sinks import start_keyed_updates
@@ -138,12 +138,13 @@ def run_main(argv: list[str]) -> int:
     parser.add_argument("job", choices=sorted(jobs_by_name))
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     parser.add_argument("--output", help="new folder for the result as Parquet")
-    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead")
+    parser.add_argument("--explain", action="store_true", help="print the formatted plan of the returned rows instead")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     if not args.explain and not args.output:
         parser.error("--output is required unless --explain is given")
     spark = build_session(args.master, app_name=f"keytally-run-{args.job}")
+    size_shuffles(spark, args.tables)
     result = jobs_by_name[args.job](spark, args.tables)
     if args.explain:
         result.explain("formatted")
@@ -200,6 +201,7 @@ def main(argv: list[str] | None = None) -> int:
     if len(args.output) != n_outputs:
         parser.error(f"{args.job} takes {n_outputs} --output folder(s)")
     spark = build_session(args.master, app_name=f"keytally-{args.job}")
+    size_shuffles(spark, args.input)
     lines = read_input(spark, args.input, args.input_format)
     result = run(lines, *args.output, on_malformed="fail" if args.strict else "drop")
     print(json.dumps({"job": args.job, "outputs": result.outputs, "malformed_lines": result.malformed_lines}))

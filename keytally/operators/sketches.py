@@ -3,10 +3,9 @@
 * Distinct counts use Spark's HyperLogLog sketch (``hll_sketch_agg``):
   exact-like for small groups, a few KiB per group at most, mergeable, and
   blind to repeated rows.
-* Heavy hitters use a Misra-Gries summary per task: at most ``counters``
-  keys in memory whatever the data, each estimate low by at most
-  ``rows / (counters + 1)``. Summaries are summed per key with a normal
-  aggregate, which keeps that bound for the whole table.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``): a
+  fixed number of keys in memory whatever the data, each estimate too high by
+  at most ``3.5 / keys`` of the rows.
 * Approximate leaders screen every key with a sketch and count exactly only
   the keys that can still lead.
 """
@@ -14,9 +13,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +26,10 @@ from keytally.operators.ranking import top_with_ties
 # its own without merging any two distinct values.
 _TEXT_PREFIX = "\u0001"
 
+# A frequent-items sketch of n keys is off by at most 3.5 / n of the rows.
+SUMMARY_ERROR = 3.5
+MAX_TRACKED = 1_000_000
+
 
 def _sketch_input(df: DataFrame, item: str) -> Column:
     c = F.col(item)
@@ -60,42 +62,27 @@ def approx_distinct_total(df: DataFrame, item: str, alias: str, relative_error:
     return df.agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias(alias))
 
 
-def _misra_gries(key: str, counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            summary = summary.add(pdf[key].value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                # Subtract the (counters+1)-th largest count from all and drop
-                # what falls to zero: the Misra-Gries decrement step.
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({key: summary.index.astype(object), "_est": summary.values.astype("int64")})
-        # One row with a NULL key carries the task's row count.
-        total = pd.DataFrame({key: [None], "_est": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, key: str, share: float, max_error: float, alias: str) -> DataFrame:
     """Keys holding at least ``share`` of the rows with a non-NULL key, with estimated counts.
 
     Every key at or above ``share`` is reported, none below
-    ``share - max_error``, and each estimate is within ``max_error`` of the
-    true share of rows. Memory per task is bounded by the number of counters.
+    ``share - max_error``, and each estimate is too high by at most
+    ``max_error`` of all rows. Memory per task is bounded by the number of
+    tracked keys, and the table is read once.
     """
-    counters = math.ceil(2.0 / max_error) - 1  # per-key error at most rows * max_error / 2
-    rows = df.where(F.col(key).isNotNull()).select(key)
-    schema = T.StructType([T.StructField(key, rows.schema[key].dataType), T.StructField("_est", T.LongType())])
-    summaries = rows.mapInPandas(_misra_gries(key, counters), schema)
-    merged = summaries.groupBy(key).agg(F.sum("_est").alias("_est"))
-    total_rows = merged.where(F.col(key).isNull()).select("_est").scalar()
-    threshold = share - max_error / 2.0
-    return merged.where(F.col(key).isNotNull() & (F.col("_est") >= total_rows * F.lit(threshold))).select(
-        key, F.col("_est").alias(alias)
+    if not 0 < max_error < share:
+        raise ValueError("max_error must lie between 0 and share")
+    tracked = math.ceil(SUMMARY_ERROR / max_error)
+    if tracked > MAX_TRACKED:
+        raise ValueError(f"no summary is large enough for an error of {max_error}")
+    most = min(tracked, math.ceil(1 / (share - max_error)))  # so many keys can reach the share
+    summary = df.where(F.col(key).isNotNull()).agg(
+        F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(tracked)).alias("_top"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    found = summary.select("_rows", F.explode("_top").alias("_top"))
+    return found.where(F.col("_top.count") >= F.lit(share) * F.col("_rows")).select(
+        F.col("_top.item").alias(key), F.col("_top.count").alias(alias)
     )
 
 

@@ -90,30 +90,10 @@ def load_city_lines(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
     return city_rows(lines, on_malformed, keep=line_ids(lines))
 
 
-def run_population_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return population_by_country(read_table(spark, tables_dir, "city_lines"))
-
-
-def run_largest_city_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return largest_city_by_country(read_table(spark, tables_dir, "city_lines"))
-
-
-def run_large_cities_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return large_cities_by_country(read_table(spark, tables_dir, "city_lines"))
-
-
-def run_census_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return census_summary(read_table(spark, tables_dir, "city_lines"))
-
-
 def run_scan_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_cities(read_table(spark, tables_dir, "city_lines"), keep=("line_id",))
 
 
-def run_load_city_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_city_lines(read_table(spark, tables_dir, "city_lines"))
-
-
 def run_city_line_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return city_line_errors(read_table(spark, tables_dir, "city_lines"))
 

@@ -66,16 +66,22 @@ def records_per_route(records: DataFrame) -> DataFrame:
 
 
 def flight_detail_conflicts(records: DataFrame) -> DataFrame:
-    """Flight ids whose rows disagree on origin, destination, departure or duration."""
+    """Flight ids whose rows disagree on origin, destination, departure or duration.
+
+    Rows are first reduced to the distinct details of each flight, as counting
+    distinct values of four columns at once handles every row several times.
+    """
+    details = ["origin", "destination", "departure_epoch", "duration_min"]
+    versions = records.where(F.col("flight_id").isNotNull()).groupBy("flight_id", *details)
     counts = (
-        records.where(F.col("flight_id").isNotNull())
+        versions.agg(F.count(F.lit(1)).alias("_rows"))
         .groupBy("flight_id")
         .agg(
             F.count_distinct("origin").alias("origin_values"),
             F.count_distinct("destination").alias("destination_values"),
             F.count_distinct("departure_epoch").alias("departure_values"),
             F.count_distinct("duration_min").alias("duration_values"),
-            F.count(F.lit(1)).alias("record_count"),
+            F.sum("_rows").alias("record_count"),
         )
     )
     return counts.where(

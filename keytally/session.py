@@ -35,6 +35,17 @@ def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITIO
     return max(minimum, wanted)
 
 
+def size_shuffles(spark: SparkSession, path: str) -> int:
+    """Set the session's shuffle partitions for the files under ``path`` and return their number."""
+    jvm = spark.sparkContext._jvm
+    files = jvm.org.apache.hadoop.fs.Path(path)
+    system = files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    matches = system.globStatus(files) or []
+    partitions = shuffle_partitions_for(sum(system.getContentSummary(m.getPath()).getLength() for m in matches))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return partitions
+
+
 def build_session(
     master: str | None = None, app_name: str = "keytally", input_bytes: int | None = None, **conf: str
 ) -> SparkSession:

@@ -79,6 +79,20 @@ def test_shuffle_partitions_follow_input_size():
     assert shuffle_partitions_for(100 * 1024**4) == 819_200
 
 
+def test_shuffles_are_sized_from_the_files(spark, tmp_path):
+    from keytally.session import size_shuffles
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for name in ("a", "b"):
+        with open(tmp_path / f"{name}.txt", "wb") as f:
+            f.truncate(1024**3)  # takes no room on disk
+    try:
+        assert size_shuffles(spark, str(tmp_path)) == size_shuffles(spark, f"{tmp_path}/*.txt") == 16
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "16"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_missing_input_raises(spark, scratch):
     import pytest
 
@@ -112,6 +126,6 @@ def test_cli_loads_text_files(spark, scratch):
 
 
 def test_cli_explains_a_job(spark, sf001, capsys):
-    assert main(["run", "most_frequent_flyers", "--tables", sf001, "--explain"]) == 0
+    assert main(["run", "most_frequent_flyers_records", "--tables", sf001, "--explain"]) == 0
     plan = capsys.readouterr().out
     assert "Physical Plan" in plan and "BroadcastHashJoin" in plan

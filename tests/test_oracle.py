@@ -16,17 +16,17 @@ from keytally.plans import (
 from .conftest import assert_same, duck
 
 CASES = [
-    (flight_lines.run_most_frequent_flyers, flight_lines.MOST_FREQUENT_FLYERS_SQL),
-    (flight_lines.run_records_per_passenger, flight_lines.RECORDS_PER_PASSENGER_SQL),
+    (jobs.run_most_frequent_flyers, flight_lines.MOST_FREQUENT_FLYERS_SQL),
+    (jobs.run_records_per_passenger, flight_lines.RECORDS_PER_PASSENGER_SQL),
     (flight_lines.run_duplicate_flight_lines, flight_lines.DUPLICATE_FLIGHT_LINES_SQL),
-    (flight_lines.run_load_flight_lines, flight_lines.LOAD_FLIGHT_LINES_SQL),
+    (jobs.run_load_flight_lines, flight_lines.LOAD_FLIGHT_LINES_SQL),
     (flight_lines.run_flight_line_errors, flight_lines.FLIGHT_LINE_ERRORS_SQL),
-    (city_lines.run_population_by_country, city_lines.POPULATION_BY_COUNTRY_SQL),
-    (city_lines.run_largest_city_by_country, city_lines.LARGEST_CITY_BY_COUNTRY_SQL),
-    (city_lines.run_large_cities_by_country, city_lines.LARGE_CITIES_BY_COUNTRY_SQL),
-    (city_lines.run_census_summary, city_lines.CENSUS_SUMMARY_SQL),
+    (jobs.run_population_by_country, city_lines.POPULATION_BY_COUNTRY_SQL),
+    (jobs.run_largest_city_by_country, city_lines.LARGEST_CITY_BY_COUNTRY_SQL),
+    (jobs.run_large_cities_by_country, city_lines.LARGE_CITIES_BY_COUNTRY_SQL),
+    (jobs.run_census_summary, city_lines.CENSUS_SUMMARY_SQL),
     (city_lines.run_scan_cities, city_lines.SCAN_CITIES_SQL),
-    (city_lines.run_load_city_lines, city_lines.LOAD_CITY_LINES_SQL),
+    (jobs.run_load_city_lines, city_lines.LOAD_CITY_LINES_SQL),
     (city_lines.run_city_line_errors, city_lines.CITY_LINE_ERRORS_SQL),
     (city_records.run_population_by_country_records, city_records.POPULATION_BY_COUNTRY_RECORDS_SQL),
     (city_records.run_largest_city_by_country_records, city_records.LARGEST_CITY_BY_COUNTRY_RECORDS_SQL),

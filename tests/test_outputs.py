@@ -38,6 +38,34 @@ def test_leader_line(spark, scratch):
         jobs.most_frequent_flyers_job(lines_df(spark, FLIGHT_LINES), out)
 
 
+REPORTS = [
+    (jobs.most_frequent_flyers_job, FLIGHT_LINES, 1),
+    (jobs.records_per_passenger_job, FLIGHT_LINES, 1),
+    (jobs.population_by_country_job, CITY_LINES, 1),
+    (jobs.largest_city_by_country_job, CITY_LINES, 1),
+    (jobs.large_cities_by_country_job, CITY_LINES, 1),
+    (jobs.census_summary_job, CITY_LINES, 3),
+    (jobs.load_flight_lines_job, FLIGHT_LINES, 2),
+    (jobs.load_city_lines_job, CITY_LINES, 2),
+]
+
+
+@pytest.mark.parametrize("job, lines, n_outputs", REPORTS, ids=[j.__name__ for j, _, _ in REPORTS])
+def test_jobs_write_whole_or_nothing(spark, scratch, job, lines, n_outputs):
+    outputs = [os.path.join(scratch, f"out{i}") for i in range(n_outputs)]
+    with pytest.raises(Exception, match="malformed"):
+        job(lines_df(spark, lines), *outputs, on_malformed="fail")
+    assert os.listdir(scratch) == []
+    os.mkdir(outputs[-1])
+    with pytest.raises(FileExistsError):
+        job(lines_df(spark, lines), *outputs)
+    assert os.listdir(scratch) == [os.path.basename(outputs[-1])]
+    new = [f"{path}-new" for path in outputs]
+    result = job(lines_df(spark, lines), *new)
+    assert result.outputs == new and all(os.path.exists(f"{path}/_SUCCESS") for path in new)
+    assert result.rows.count() > 0
+
+
 def test_strict_mode_writes_nothing(spark, scratch):
     out = os.path.join(scratch, "strict")
     with pytest.raises(Exception, match="malformed"):

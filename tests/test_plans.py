@@ -3,6 +3,7 @@
 import pytest
 
 from keytally.plans import city_lines, city_records, estimates, flight_lines, flight_records, flight_sets
+from keytally.sources.tables import read_table
 
 
 def plan_of(df) -> str:
@@ -11,11 +12,7 @@ def plan_of(df) -> str:
 
 
 RUNS = [
-    flight_lines.run_most_frequent_flyers,
-    flight_lines.run_records_per_passenger,
     flight_lines.run_duplicate_flight_lines,
-    city_lines.run_census_summary,
-    city_lines.run_largest_city_by_country,
     city_records.run_largest_cities_with_ties,
     city_records.run_most_populous_cities,
     flight_records.run_passenger_summary,
@@ -23,19 +20,32 @@ RUNS = [
     flight_records.run_flight_detail_conflicts,
     flight_sets.run_merge_flight_sets,
     estimates.run_approx_distinct_flights_per_passenger,
+    estimates.run_approx_heavy_flyers,
     estimates.run_approx_frequent_flyers,
 ]
+LINE_PLANS = [
+    ("flight_lines", flight_lines.most_frequent_flyers),
+    ("flight_lines", flight_lines.records_per_passenger),
+    ("city_lines", city_lines.census_summary),
+    ("city_lines", city_lines.largest_city_by_country),
+]
+ROW_BY_ROW = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 @pytest.mark.parametrize("run", RUNS, ids=[r.__name__ for r in RUNS])
 def test_no_python_rows_no_cartesian(spark, sf001, run):
     plan = plan_of(run(spark, sf001))
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert bad not in plan
+    assert not [step for step in ROW_BY_ROW if step in plan]
+
+
+@pytest.mark.parametrize("table, compute", LINE_PLANS, ids=[c.__name__ for _, c in LINE_PLANS])
+def test_line_plans_stay_in_the_engine(spark, sf001, table, compute):
+    plan = plan_of(compute(read_table(spark, sf001, table)))
+    assert not [step for step in ROW_BY_ROW if step in plan]
 
 
 def test_leaders_reuse_the_count_shuffle(spark, sf001):
-    plan = plan_of(flight_lines.run_most_frequent_flyers(spark, sf001))
+    plan = plan_of(flight_lines.most_frequent_flyers(read_table(spark, sf001, "flight_lines")))
     assert "ReusedExchange" in plan
     assert "BroadcastHashJoin" in plan
     assert "partial_count(distinct" in plan
@@ -47,10 +57,16 @@ def test_summary_aggregates_map_side(spark, sf001):
     assert "partial_sum" in plan
 
 
-def test_heavy_hitters_use_arrow_batches(spark, sf001):
-    plan = plan_of(estimates.run_approx_heavy_flyers(spark, sf001))
-    assert "MapInPandas" in plan or "MapInArrow" in plan
-    assert "BatchEvalPython" not in plan
+def test_heavy_hitters_read_the_table_once(spark, sf001):
+    plan = estimates.run_approx_heavy_flyers(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+    assert "MapIn" not in plan
+
+
+def test_conflicts_expand_only_distinct_details(spark, sf001):
+    plan = flight_records.run_flight_detail_conflicts(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    before_expand = plan[plan.index("Expand") :]
+    assert "Aggregate [flight_id" in before_expand
 
 
 def test_filters_reach_the_scan(spark, sf001):
