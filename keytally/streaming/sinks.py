@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from keytally.session import path_exists
+from keytally.session import DEFAULTS, path_exists
 
 BATCH_COLUMN = "batch_id"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 SNAPSHOTS = "_snapshots"  # hidden from readers of the batch folders by its leading underscore
 POINTER_SCHEMA = T.StructType([T.StructField("upto", T.LongType())])
 
@@ -30,22 +31,24 @@ def batch_path(output: str, batch_id: int) -> str:
     return f"{output}/{BATCH_COLUMN}={batch_id}"
 
 
-def start_with_partitions(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
-    """Start a query, its state split into ``state_partitions`` parts when given.
+def _start_with_state(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start a query with its state in RocksDB, split into ``state_partitions`` parts when given.
 
-    A streaming query takes its shuffle partition count, and so the number
-    of state parts, from the session when it starts; the count is then kept
-    in the checkpoint. The session setting is changed only around the start.
+    A streaming query takes its state store and its shuffle partition count,
+    and so the number of state parts, from the session when it starts; the
+    checkpoint then keeps both. The session is changed only around the start.
     """
-    if state_partitions is None:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
+    wanted = {STATE_STORE: DEFAULTS[STATE_STORE]}
+    if state_partitions is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {key: spark.conf.get(key) for key in wanted}
     try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         return writer.start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def start(
@@ -66,7 +69,7 @@ def start(
         w = w.trigger(processingTime=processing_time)
     elif available_now:
         w = w.trigger(availableNow=True)
-    return start_with_partitions(w, stream.sparkSession, state_partitions)
+    return _start_with_state(w, stream.sparkSession, state_partitions)
 
 
 def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
