@@ -1,6 +1,6 @@
 """Turn raw documents into a training corpus, stage by stage.
 
-Toxic documents go first, then lines that a source repeats everywhere, all but
+Toxic documents go first, then lines that a source keeps repeating, all but
 one of each group of near duplicates, and documents that hold benchmark items.
 What remains is mixed by source. Each stage takes and returns the columns of
 ``documents``; the last one adds how often a document is taken.
@@ -30,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the lines that a large share of a source's documents hold.
+    """Drop the lines that many documents of a source hold.
 
     A document of nothing but such lines is a copy of others and keeps its
     text, for the near-duplicate stage to keep one of them.

@@ -1,7 +1,10 @@
-"""Drop lines that a large share of a site's pages repeat.
+"""Drop lines that many pages of a site repeat.
 
 For every host, the pages holding a line are divided by all pages of the host.
-Lines above the ratio are boilerplate: menus, banners, license notes. Each page
+Lines above the ratio are boilerplate: menus, banners, license notes, passages
+pasted into page after page. A site can be a whole collection with thousands of
+such lines, each on few of its pages, so the ratio is low, and a least number of
+pages keeps the lines of small sites that only a few pages share. Each page
 is reduced to its distinct line hashes before anything is shuffled, and lines
 are counted within each task first, so a host with a third of all pages or a
 line found everywhere adds one partial count per task.
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from keytally.llm.storage import materialize
 from keytally.sources.tables import read_table
 
-BOILERPLATE_RATIO = 0.1
+BOILERPLATE_RATIO = 0.0001
 LEAST_PAGES = 5
 
 
@@ -35,7 +38,8 @@ def drop_boilerplate_lines(
     ``n_lines`` or ``n_dropped`` are replaced.
 
     At most ``average lines of a page / ratio`` lines of a host can exceed
-    the ratio, which bounds the list that its pages are compared with.
+    the ratio, which bounds the list that its pages are compared with. Each
+    page is compared with the list once, not line by line.
     """
     lines = F.split(text_column, "\n", -1)
     written = F.filter(lines, lambda line: F.trim(line) != "")
@@ -50,11 +54,13 @@ def drop_boilerplate_lines(
         .agg(F.collect_list("mark").alias("__boilerplate"))
     )
     common = materialize(common, "boilerplate")
-    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("__boilerplate", _mark(line)), F.lit(False)))
+    repeated = F.array_intersect(F.transform(lines, _mark), "__boilerplate")
+    kept = F.filter("__lines", lambda line: ~F.array_contains("__repeated", _mark(line)))
     others = [F.col(f"`{c}`") for c in pages.columns if c not in (text_column, "n_lines", "n_dropped")]
     return (
         pages.join(common, F.col(f"`{host_column}`").eqNullSafe(F.col("__host")), "left")
-        .select(*others, lines.alias("__lines"), kept.alias("__kept"))
+        .select(*others, lines.alias("__lines"), repeated.alias("__repeated"))
+        .select(*others, "__lines", F.when(F.size("__repeated") > 0, kept).otherwise(F.col("__lines")).alias("__kept"))
         .select(
             *others,
             F.array_join("__kept", "\n").alias(text_column),

@@ -17,6 +17,13 @@ def test_lines_above_the_ratio_go(documents):
     assert drop_boilerplate_lines(documents([])).count() == 0
 
 
+def test_lines_on_few_pages_of_a_large_site_go(documents):
+    passage = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, f"own {i}" + f"\n{passage}" * (i < 6) + "\nshared by four" * (i < 4), "en", "site") for i in range(600)]
+    found = {r.doc_id: (r.text, r.n_dropped) for r in drop_boilerplate_lines(documents(rows)).collect()}
+    assert found == {i: (f"own {i}" + "\nshared by four" * (i < 4), int(i < 6)) for i in range(600)}
+
+
 def spans_by_regex(text):
     kinds = (
         (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", "assign"),
