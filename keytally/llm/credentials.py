@@ -5,8 +5,8 @@ to a telling name, access key ids, and long hexadecimal runs. A long random
 looking key without a name, or an address of a service, is weak evidence on
 its own. It is reported only when a part that completes it lies in the same
 scope, a stretch of text around it: a key needs an access id or an address, and
-an address needs an access id or a secret. Spans are joined by their intervals
-within each text, so nothing is shuffled.
+an address needs an access id, a secret or a key. Spans are joined by their
+intervals within each text, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -75,9 +75,11 @@ def find_credentials(docs: DataFrame, id_column: str = "doc_id", text_column: st
     parts = parts.select(
         "*",
         strong.alias("strong"),
-        F.when(F.size(strong) > 0, _spans(text, BARE_KEY, "key", 3)).alias("bare_key"),
-        F.when(F.size(strong) > 0, _spans(text, ENDPOINT, "endpoint", 4)).alias("address"),
+        _spans(text, BARE_KEY, "key", 3).alias("bare_key"),
     )
+    secrets = F.concat("strong", "bare_key")
+    # Addresses are common and are searched only where a part could complete them.
+    parts = parts.select("*", F.when(F.size(secrets) > 0, _spans(text, ENDPOINT, "endpoint", 4)).alias("address"))
 
     def near(span: Column, others: Column) -> Column:
         return F.exists(
@@ -85,9 +87,9 @@ def find_credentials(docs: DataFrame, id_column: str = "doc_id", text_column: st
         )
 
     keys = F.filter("bare_key", lambda k: near(k, F.concat("access", "address")))
-    endpoints = F.filter("address", lambda e: near(e, F.col("strong")))
+    endpoints = F.filter("address", lambda e: near(e, secrets))
     none = F.slice("access", 1, 0)
-    spans = F.concat("strong", F.coalesce(keys, none), F.coalesce(endpoints, none))
+    spans = F.concat("strong", keys, F.coalesce(endpoints, none))
     return parts.select(F.col("id").alias(id_column), F.array_sort(spans).alias("spans"))
 
 

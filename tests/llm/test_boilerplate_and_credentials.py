@@ -56,3 +56,10 @@ def test_weak_parts_need_their_complement(documents):
     rows += [(5, "see https://db.example.com/x")]
     kinds = {r.doc_id: [s["kind"] for s in r.spans] for r in find_credentials(documents(rows)).collect()}
     assert kinds == {1: ["access", "key"], 2: [], 3: ["access"], 4: ["assign", "endpoint"], 5: []}
+
+
+def test_a_key_and_an_address_complete_each_other(documents):
+    key, url, far = "Ab3" * 14, "https://db.example.com/x", "." * 900
+    rows = [(1, f"{key} {url}"), (2, f"{url} {key}"), (3, f"{key}{far} {url}"), (4, f"token=abcdef123 {far} {key} 10.0.0.1")]
+    kinds = {r.doc_id: [s["kind"] for s in r.spans] for r in find_credentials(documents(rows)).collect()}
+    assert kinds == {1: ["key", "endpoint"], 2: ["endpoint", "key"], 3: [], 4: ["assign", "key", "endpoint"]}
