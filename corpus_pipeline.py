@@ -53,10 +53,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents that the mixture takes, with the number of ``repeats``."""
-    taken = mix_sources(docs, repeating_weights(1, 2, 3)).where("taken > 0")
-    repeats = taken.groupBy("doc_id").agg(F.max(F.expr("taken div size")).alias("repeats"))
-    return docs.join(repeats, "doc_id").select(*docs.columns, "repeats")
+    """Keep the documents that the mixture takes, with the number of ``repeats``.
+
+    Documents without an id are told apart by their source and text.
+    """
+    stand_in = F.when(F.col("doc_id").isNull(), F.xxhash64("source", "text")).alias("stand_in")
+    docs_by_key = docs.withColumn("key", F.struct("doc_id", stand_in))
+    taken = mix_sources(docs_by_key, repeating_weights(1, 2, 3), id_column="key").where("taken > 0")
+    repeats = taken.groupBy("key").agg(F.max(F.expr("taken div size")).alias("repeats"))
+    return docs_by_key.join(repeats, "key").select(*docs.columns, "repeats")
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

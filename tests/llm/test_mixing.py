@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from corpus_pipeline import mix
 from keytally.llm.mixing import fill, mix_sources, repeating_weights, share_out
 
 
@@ -41,3 +42,11 @@ def test_mixture_meets_its_targets_and_repeats(documents):
         taken.setdefault((source_size, target), []).append(own)
     assert all(abs(sum(x) - target) <= 1 for (_, target), x in taken.items())
     assert mix_sources(documents([]), repeating_weights(1)).count() == 0
+
+
+def test_documents_without_an_id_stay_in_the_mixture(spark, documents):
+    rows = [(i if i % 2 else None, f"w{i} " * (i % 7 + 1), "en", "ab"[i % 4 // 2]) for i in range(200)]
+    found = mix(spark, documents(rows), "").collect()
+    assert {r.doc_id is None for r in found} == {True, False}
+    words = sum(len(text.split()) for _, text, *_ in rows)
+    assert abs(sum(len(r.text.split()) * r.repeats for r in found) - words) <= 2
