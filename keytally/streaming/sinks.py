@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keytally.session import DEFAULTS, path_exists
 
@@ -31,7 +31,7 @@ def batch_path(output: str, batch_id: int) -> str:
     return f"{output}/{BATCH_COLUMN}={batch_id}"
 
 
-def _start_with_state(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+def start_with_state(writer: DataStreamWriter, spark: SparkSession, state_partitions: int | None = None) -> StreamingQuery:
     """Start a query with its state in RocksDB, split into ``state_partitions`` parts when given.
 
     A streaming query takes its state store and its shuffle partition count,
@@ -69,7 +69,7 @@ def start(
         w = w.trigger(processingTime=processing_time)
     elif available_now:
         w = w.trigger(availableNow=True)
-    return _start_with_state(w, stream.sparkSession, state_partitions)
+    return start_with_state(w, stream.sparkSession, state_partitions)
 
 
 def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
