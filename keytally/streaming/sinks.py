@@ -12,17 +12,19 @@ long-running stream only combine it with the batches that came after.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from keytally.session import DEFAULTS, path_exists
 
 BATCH_COLUMN = "batch_id"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+RESERVE_DISK = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
 SNAPSHOTS = "_snapshots"  # hidden from readers of the batch folders by its leading underscore
 POINTER_SCHEMA = T.StructType([T.StructField("upto", T.LongType())])
 
@@ -31,24 +33,28 @@ def batch_path(output: str, batch_id: int) -> str:
     return f"{output}/{BATCH_COLUMN}={batch_id}"
 
 
-def start_with_state(writer: DataStreamWriter, spark: SparkSession, state_partitions: int | None = None) -> StreamingQuery:
-    """Start a query with its state in RocksDB, split into ``state_partitions`` parts when given.
+@contextmanager
+def state_settings(spark: SparkSession, state_partitions: int | None = None) -> Iterator[None]:
+    """Within this block, streams start and are read with their state in RocksDB.
 
     A streaming query takes its state store and its shuffle partition count,
     and so the number of state parts, from the session when it starts; the
-    checkpoint then keeps both. The session is changed only around the start.
+    checkpoint then keeps both. Small parts do not reserve disk space ahead.
     """
-    wanted = {STATE_STORE: DEFAULTS[STATE_STORE]}
+    wanted = {STATE_STORE: DEFAULTS[STATE_STORE], RESERVE_DISK: "false"}
     if state_partitions is not None:
         wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
-    previous = {key: spark.conf.get(key) for key in wanted}
+    previous = {key: spark.conf.get(key, None) for key in wanted}
     try:
         for key, value in wanted.items():
             spark.conf.set(key, value)
-        return writer.start()
+        yield
     finally:
         for key, value in previous.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def start(
@@ -69,7 +75,8 @@ def start(
         w = w.trigger(processingTime=processing_time)
     elif available_now:
         w = w.trigger(availableNow=True)
-    return start_with_state(w, stream.sparkSession, state_partitions)
+    with state_settings(stream.sparkSession, state_partitions):
+        return w.start()
 
 
 def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
