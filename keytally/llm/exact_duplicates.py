@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from keytally.llm.storage import materialize
 from keytally.session import fresh_work_dir
-from keytally.streaming.sinks import start_with_state
+from keytally.streaming.sinks import state_settings
 
 # Files are never too old to be read, however far apart they landed.
 NEVER = "100000d"
@@ -51,7 +51,8 @@ def exact_duplicates(
     """
     checkpoint = checkpoint or fresh_work_dir(spark, "digests")
     add_new_files(spark, path, checkpoint, id_column, text_column, digest, bytes_per_batch)
-    known = materialize(read_digests(spark, checkpoint), "digests")
+    with state_settings(spark):
+        known = materialize(read_digests(spark, checkpoint), "digests")
     docs = _documents(spark.read.parquet(path), id_column, text_column, digest)
 
     differing = materialize(_differing(docs, known), "collisions")
@@ -94,7 +95,8 @@ def add_new_files(
     )
     entries = _documents(landed, id_column, text_column, digest).groupBy("digest").agg(*_entry())
     writer = entries.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
-    start_with_state(writer.trigger(availableNow=True), spark).awaitTermination()
+    with state_settings(spark):
+        writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def read_digests(spark: SparkSession, checkpoint: str) -> DataFrame:
