@@ -37,7 +37,7 @@ OK, BLANK, DUPLICATE, TRUNCATED = range(4)
 FAULTS = 4
 FIRST_LETTER = ord("A")  # letters of turns: kind of role, then fault
 FIRST_RULE = 0x100  # letters of grammar rules
-MAX_RULES = 512
+MAX_RULES = 64
 PIECE_TURNS = 4096  # turns that are compressed together
 
 # States of a repaired conversation: empty, then after a system, user and assistant turn.
