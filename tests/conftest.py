@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import tempfile
@@ -10,7 +11,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-
 @pytest.fixture(scope="session")
 def spark():
     root = tempfile.mkdtemp(prefix="keytally-tests-")
@@ -65,6 +65,8 @@ def _norm_value(v):
         return None
     if isinstance(v, pd.Timestamp):
         return (v.tz_convert(None) if v.tzinfo else v).to_pydatetime()
+    if type(v) is datetime.date:
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, Decimal):
         return float(v)
     if hasattr(v, "tolist") and not isinstance(v, str):

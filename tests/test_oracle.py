@@ -3,14 +3,21 @@
 import pytest
 
 from keytally.plans import (
+    activity,
     city_lines,
     city_records,
+    companions,
+    distributions,
     flight_lines,
     flight_records,
     flight_sets,
+    itineraries,
     jobs,
     maintenance,
     quality,
+    reconciliation,
+    timetable,
+    traffic,
 )
 
 from .conftest import assert_same, duck
@@ -65,6 +72,17 @@ CASES = [
     (quality.run_busiest_routes_by_month, quality.BUSIEST_ROUTES_BY_MONTH_SQL),
     (jobs.run_flyer_leader_line, jobs.FLYER_LEADER_LINE_SQL),
     (jobs.run_largest_city_report, jobs.LARGEST_CITY_REPORT_SQL),
+    (itineraries.run_overlapping_bookings, itineraries.OVERLAPPING_BOOKINGS_SQL),
+    (itineraries.run_passenger_journeys, itineraries.PASSENGER_JOURNEYS_SQL),
+    (reconciliation.run_reconcile_flight_feeds, reconciliation.RECONCILE_FLIGHT_FEEDS_SQL),
+    (traffic.run_daily_route_traffic, traffic.DAILY_ROUTE_TRAFFIC_SQL),
+    (companions.run_travel_companions, companions.TRAVEL_COMPANIONS_SQL),
+    (timetable.run_flight_timetable, timetable.FLIGHT_TIMETABLE_SQL),
+    (timetable.run_peak_flights_in_air, timetable.PEAK_FLIGHTS_IN_AIR_SQL),
+    (activity.run_passenger_retention, activity.PASSENGER_RETENTION_SQL),
+    (activity.run_active_passengers, activity.ACTIVE_PASSENGERS_SQL),
+    (distributions.run_route_duration_quantiles, distributions.ROUTE_DURATION_QUANTILES_SQL),
+    (distributions.run_urban_concentration, distributions.URBAN_CONCENTRATION_SQL),
 ]
 
 
