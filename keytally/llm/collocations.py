@@ -14,11 +14,12 @@ it lets through by mistake is counted like the others, and found rare.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +33,8 @@ COVER_PERCENT = 80  # a longer phrase with this share of the occurrences replace
 FIRST = 2000  # phrases reported per language
 SAMPLE = 0.1
 SAMPLE_MARGIN = 0.5  # a phrase is proposed from this share of the occurrences expected in the sample
-FILTER_BITS = 27  # the filter takes 2 ** FILTER_BITS bits, 16 MiB
+FILTER_BITS = 26  # the filter takes 2 ** FILTER_BITS bits, 8 MiB
+CHUNK_BYTES = 1 << 19  # texts that a task counts at once
 UNKNOWN = "und"
 
 _BREAKS = np.zeros(256, bool)
@@ -92,9 +94,11 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, sample: float, f
     known = np.zeros_like(new)
     found = None
     while found is None or new.any():
-        count = _counts(spark.sparkContext.broadcast(known), spark.sparkContext.broadcast(new), longest, found is None)
+        filters = spark.sparkContext.broadcast([zlib.compress(known, 1), zlib.compress(new, 1)])
+        count = _counts(filters, longest, found is None)
         counted = docs.mapInArrow(count, _ROWS).groupBy("key", "lang", "phrase", "words").agg(F.sum("n").alias("a"))
         counted = materialize(counted.where((F.col("a") >= least) | (F.col("words") == 0)), "counted")
+        filters.destroy()
         exact = counted.where("phrase IS NOT NULL").select("lang", "phrase", "words", "a")
         found = exact if found is None else found.unionByName(exact)
         known |= new
@@ -127,7 +131,7 @@ def _chunks(batch: pa.RecordBatch, longest: int) -> Iterator[tuple[Texts, Words,
     langs = batch.column("lang").dictionary_encode()
     salts = [int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in langs.dictionary.to_pylist()]
     codes = langs.indices.to_numpy(zero_copy_only=False)
-    for t in texts(batch.column("text")):
+    for t in texts(batch.column("text"), CHUNK_BYTES):
         breaks = _BREAKS[t.data]
         t = Texts(t.first, np.where(breaks, np.uint8(32), t.data), t.offsets)
         w = words(t)
@@ -154,7 +158,7 @@ def _occurrences(longest: int):
     return count
 
 
-def _counts(known_bits, new_bits, longest: int, first_pass: bool):
+def _counts(filters: Broadcast, longest: int, first_pass: bool):
     """Count the new phrases by text, and their border by key.
 
     Each phrase is counted in one pass as a proposed one: the first in which
@@ -162,7 +166,7 @@ def _counts(known_bits, new_bits, longest: int, first_pass: bool):
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, new = known_bits.value, new_bits.value
+        known, new = (np.frombuffer(zlib.decompress(bits), np.uint64) for bits in filters.value)
         for batch in batches:
             for t, w, code, langs, keys in _chunks(batch, longest):
                 flat, start, end = _single_spaced(t, w)
