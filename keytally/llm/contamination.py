@@ -18,10 +18,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keytally.llm.storage import materialize
 from keytally.llm.words import Texts, Words, shingles, texts, words
 from keytally.sources.tables import read_table
 
@@ -33,8 +35,10 @@ RUN_WORDS = 3
 GRANTED = 0.25
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 4
+LEAST_STEP = 16
 # Items sent to the tasks at once; a larger benchmark takes several passes.
 ITEMS_PER_PASS = 4_000
+BOUNDS_AT_ONCE = 4_000_000
 
 _NO_SIGNS = np.arange(256, dtype=np.uint8)
 _NO_SIGNS[[c for c in range(33, 127) if not chr(c).isalnum()]] = 32
@@ -45,23 +49,32 @@ def _plain_words(t: Texts) -> Words:
     return words(t._replace(data=_NO_SIGNS[t.data]))
 
 
+def _word_runs(column: pa.Array) -> list[np.ndarray]:
+    """Each text's runs of words, or its words when it has too few for a run."""
+    runs = []
+    for t in texts(column):
+        w = _plain_words(t)
+        own = np.split(w.hash, w.bounds[1:-1])
+        runs += [r if len(x) >= RUN_WORDS else x for r, x in zip(shingles(w, RUN_WORDS), own, strict=True)]
+    return runs
+
+
 class ItemIndex:
-    """BM25 postings of benchmark items with bounds per block of items."""
-
-    def __init__(self, questions: pa.Array, answers: pa.Array) -> None:
-        self.question_runs, question_terms = self._runs_and_terms(questions)
-        self.answer_runs, answer_terms = self._runs_and_terms(answers)
-        terms = [np.concatenate(x) for x in zip(question_terms, answer_terms, strict=True)]
-        lengths = np.array([len(x) for x in terms], np.int64)
-        item = np.repeat(np.arange(len(terms)), lengths)
-        self.vocabulary, term = np.unique(np.concatenate([*terms, np.empty(0, np.uint64)]), return_inverse=True)
-        pairs, often = np.unique(term * len(terms) + item, return_counts=True)
-        term, item = pairs // max(len(terms), 1), pairs % max(len(terms), 1)
-        found_in = np.bincount(term, minlength=len(self.vocabulary))
-        rarity = np.log(1 + (len(terms) - found_in + 0.5) / (found_in + 0.5))[term]
-        relative = lengths[item] / max(lengths.mean() if len(terms) else 0, 1)
-        weight = rarity * often * (K1 + 1) / (often + K1 * (1 - B + B * relative))
-        weight /= np.bincount(item, weight, len(terms))[item]
+    """BM25 postings of items of similar length, with bounds per block of items.
+
+    ``terms`` and ``weights`` hold each item's different words and what they
+    add to its score. Passages are two ``step`` long and begin at each, so
+    every run of ``step`` words lies whole in one.
+    """
+
+    def __init__(self, questions: pa.Array, answers: pa.Array, terms: pa.ListArray, weights: pa.ListArray, step: int) -> None:
+        self.question_runs, self.answer_runs = _word_runs(questions), _word_runs(answers)
+        self.step = step
+        item = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy())
+        hashes = terms.flatten().to_numpy().view(np.uint64)
+        order = np.lexsort((item, hashes))
+        item, weight = item[order], weights.flatten().to_numpy()[order]
+        self.vocabulary, term = np.unique(hashes[order], return_inverse=True)
         self.item, self.weight = item, weight
         self.first = np.searchsorted(term, np.arange(len(self.vocabulary) + 1))
 
@@ -77,22 +90,9 @@ class ItemIndex:
         np.maximum.at(self.block_weight, cell, weight[leading])
         self.block = cells % self.blocks
         self.block_first = np.searchsorted(cells // self.blocks, np.arange(len(self.vocabulary) + 1))
-        # Two steps make a passage, so every item lies whole in one.
-        self.step = int(lengths.max(initial=16))
-
-    @staticmethod
-    def _runs_and_terms(column: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        runs, terms = [], []
-        for t in texts(column):
-            w = _plain_words(t)
-            own = np.split(w.hash, w.bounds[1:-1])
-            runs += [r if len(x) >= RUN_WORDS else x for r, x in zip(shingles(w, RUN_WORDS), own, strict=True)]
-            terms += own
-        return runs, terms
-
-    def search(self, t: Texts) -> Iterator[tuple[int, int, float, float, float]]:
+
+    def search(self, w: Words) -> Iterator[tuple[int, int, float, float, float]]:
         """(text, item, score, question overlap, answer overlap) of every verified match."""
-        w = _plain_words(t)
         if not len(w.hash) or not len(self.vocabulary):
             return
         term = np.minimum(np.searchsorted(self.vocabulary, w.hash), len(self.vocabulary) - 1)
@@ -100,20 +100,11 @@ class ItemIndex:
         steps = -(-np.diff(w.bounds) // self.step)
         step_first = np.cumsum(steps) - steps
         step = step_first[w.text] + (np.arange(len(term)) - w.bounds[w.text]) // self.step
-        n = int(steps.sum())
-
-        posting, count = _postings(self.block_first, term[known])
-        cell = np.repeat(step[known], count) * self.blocks + self.block[posting]
-        bound = np.bincount(cell, self.block_weight[posting], n * self.blocks).reshape(n, self.blocks)
         owner = np.repeat(np.arange(len(steps)), steps)
-        continued = np.flatnonzero(owner[1:] == owner[:-1])
-        passage = bound.copy()
-        passage[continued] += bound[continued + 1]
-        for s in np.flatnonzero(passage.max(axis=1) >= SCORE - GRANTED).tolist():
+        for s, is_open in self._open_blocks(step, term, known, owner):
             text = int(owner[s])
             lo = int(w.bounds[text]) + (s - int(step_first[text])) * self.step
             hi = min(lo + 2 * self.step, int(w.bounds[text + 1]))
-            is_open = passage[s] >= SCORE - GRANTED
             for i, score in self._score(np.unique(term[lo:hi][known[lo:hi]]), is_open):
                 own = Words(w.start, w.end, w.text, w.hash[lo:hi], np.array([0, hi - lo]))
                 present = np.concatenate([shingles(own, RUN_WORDS)[0], own.hash])
@@ -121,6 +112,30 @@ class ItemIndex:
                 if question >= OVERLAP and answer >= OVERLAP:
                     yield text, i, score, question, answer
 
+    def _open_blocks(
+        self, step: np.ndarray, term: np.ndarray, known: np.ndarray, owner: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Passages that may reach the threshold, with the blocks where they may.
+
+        Bounds are held for a limited number of passages at a time, however
+        long a text is.
+        """
+        size = max(1, BOUNDS_AT_ONCE // self.blocks)
+        for a in range(0, len(owner), size):
+            b = min(a + size, len(owner))
+            with_next = min(b + 1, len(owner))
+            lo, hi = np.searchsorted(step, [a, with_next])
+            inside = known[lo:hi]
+            posting, count = _postings(self.block_first, term[lo:hi][inside])
+            cell = np.repeat(step[lo:hi][inside] - a, count) * self.blocks + self.block[posting]
+            bound = np.bincount(cell, self.block_weight[posting], (with_next - a) * self.blocks).reshape(-1, self.blocks)
+            passage = bound.copy()
+            continued = np.flatnonzero(owner[a + 1 : with_next] == owner[a : with_next - 1])
+            passage[continued] += bound[continued + 1]
+            passage = passage[: b - a]
+            for s in np.flatnonzero(passage.max(axis=1) >= SCORE - GRANTED).tolist():
+                yield a + s, passage[s] >= SCORE - GRANTED
+
     def _score(self, terms: np.ndarray, is_open: np.ndarray) -> Iterator[tuple[int, float]]:
         postings, _ = _postings(self.first, terms)
         postings = postings[is_open[self.item[postings] // BLOCK_ITEMS]]
@@ -146,6 +161,7 @@ def find_contamination(
     id_column: str = "doc_id",
     text_column: str = "text",
     item_column: str = "item_id",
+    items_per_pass: int = ITEMS_PER_PASS,
 ) -> DataFrame:
     """One row per document and benchmark item found in it, with the best match's figures.
 
@@ -156,15 +172,19 @@ def find_contamination(
     without words match nothing, as do NULL and empty texts. Repeated items
     are reported once per id.
 
-    The items are indexed in Spark's driver and sent to the tasks, a bounded
-    number at a time: a larger benchmark takes one pass over the documents
-    for each share of its items.
+    An item is sought in passages of two to four times its own length, with
+    weights known from all items. ``items_per_pass`` of them are indexed in
+    Spark's driver and sent to the tasks at a time, so a larger benchmark
+    takes several passes over the documents. Neither changes with the number
+    of passes, so neither does the result.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    items = items.select(F.col(item_column).alias("item"), "question", "answer")
-    passes = -(-items.count() // ITEMS_PER_PASS) or 1
-    share = F.pmod(F.xxhash64("item", "question"), F.lit(passes))
-    found = [_find(docs, items.where(share == k)) for k in range(passes)]
+    items = items.select(F.col(item_column).alias("item"), "question", "answer").distinct()
+    items = materialize(items.withColumn("row", F.monotonically_increasing_id()), "items")
+    weighted = materialize(items.join(_weighted_terms(items), "row"), "weighted-items")
+    passes = -(-weighted.count() // items_per_pass) or 1
+    share = F.pmod(F.xxhash64("row"), F.lit(passes))
+    found = [materialize(_find(docs, weighted.where(share == k)), "matches") for k in range(passes)]
     best = F.max(F.struct("score", "question_overlap", "answer_overlap")).alias("best")
     return (
         reduce(DataFrame.unionByName, found)
@@ -174,13 +194,45 @@ def find_contamination(
     )
 
 
-def _find(docs: DataFrame, items: DataFrame) -> DataFrame:
-    rows = items.orderBy("item").toArrow()
-    questions, answers, names = (
-        pa.concat_arrays(rows.column(c).chunks) if rows.num_rows else pa.array([], rows.schema.field(c).type)
-        for c in ("question", "answer", "item")
+def _weighted_terms(items: DataFrame) -> DataFrame:
+    """Each item's different words with their BM25 weights, which add up to 1, and its ``step``.
+
+    How rare a word is and how long items are is known from all items, so an
+    item weighs the same whichever others it is searched with. The step is
+    the item's number of words, rounded up to a power of two.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for t in texts(batch.column("text")):
+                w = _plain_words(t)
+                rows = batch.column("row").take(pa.array(t.first + w.text))
+                yield pa.RecordBatch.from_arrays([rows, pa.array(w.hash.view(np.int64))], names=["row", "term"])
+
+    text = F.concat_ws(" ", F.coalesce("question", F.lit("")), F.coalesce("answer", F.lit("")))
+    every = items.select("row", text.alias("text")).mapInArrow(split, "row bigint, term bigint")
+    counts = materialize(every.groupBy("row", "term").agg(F.count(F.lit(1)).alias("often")), "item-terms")
+    lengths = counts.groupBy("row").agg(F.sum("often").alias("length"))
+    n, mean = lengths.agg(F.count(F.lit(1)), F.avg("length")).first()
+    found_in = counts.groupBy("term").agg(F.count(F.lit(1)).alias("found_in"))
+    rarity = F.log(1 + (n - F.col("found_in") + 0.5) / (F.col("found_in") + 0.5))
+    weight = rarity * F.col("often") * (K1 + 1) / (F.col("often") + K1 * (1 - B + B * F.col("length") / (mean or 1)))
+    weighted = counts.join(found_in, "term").join(lengths, "row").select("row", "length", "term", weight.alias("weight"))
+    listed = weighted.groupBy("row", "length").agg(
+        F.array_sort(F.collect_list(F.struct("term", "weight"))).alias("terms"), F.sum("weight").alias("total")
     )
-    index = ItemIndex(questions, answers)
+    step = F.greatest(F.lit(LEAST_STEP), F.pow(F.lit(2), F.ceil(F.log2("length")))).cast("int")
+    share = F.transform("terms", lambda t: t["weight"] / F.col("total"))
+    return listed.select("row", step.alias("step"), F.col("terms.term").alias("terms"), share.alias("weights"))
+
+
+def _find(docs: DataFrame, items: DataFrame) -> DataFrame:
+    indexes = []
+    rows = items.orderBy("step", "row").toArrow().combine_chunks()
+    for step in sorted(set(rows.column("step").to_pylist())):
+        own = rows.filter(pc.equal(rows.column("step"), step)).combine_chunks()
+        names, *parts = (own.column(c).chunk(0) for c in ("item", "question", "answer", "terms", "weights"))
+        indexes.append((names, ItemIndex(*parts, step)))
     schema = T.StructType(
         [
             docs.schema["id"],
@@ -192,12 +244,14 @@ def _find(docs: DataFrame, items: DataFrame) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for t in texts(batch.column("text")):
-                matches = list(index.search(t))
-                if matches:
-                    text, item, *figures = (list(x) for x in zip(*matches, strict=True))
-                    ids = batch.column("id").take(pa.array([t.first + x for x in text]))
-                    columns = [ids, names.take(pa.array(item)), *(pa.array(x, pa.float64()) for x in figures)]
-                    yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+                w = _plain_words(t)
+                for names, index in indexes:
+                    matches = list(index.search(w))
+                    if matches:
+                        text, item, *figures = (list(x) for x in zip(*matches, strict=True))
+                        ids = batch.column("id").take(pa.array([t.first + x for x in text]))
+                        columns = [ids, names.take(pa.array(item)), *(pa.array(x, pa.float64()) for x in figures)]
+                        yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return docs.mapInArrow(search, schema)
 

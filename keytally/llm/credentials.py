@@ -5,7 +5,8 @@ to a telling name, access key ids, and long hexadecimal runs. A long random
 looking key without a name, or an address of a service, is weak evidence on
 its own. It is reported only when a part that completes it lies in the same
 scope, a stretch of text around it: a key needs an access id or an address, and
-an address needs an access id, a secret or a key. Spans are joined by their
+an address needs an access id, a secret or a key. What looks
+like a key within an address may be its path, and completes none. Spans are joined by their
 intervals within each text, so nothing is shuffled.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from keytally.sources.tables import read_table
 
 SCOPE_CHARS = 400
+BLOCK_SPANS = 128
 
 _NAMES = "(password|passwd|secret|token|api_?key)"
 ASSIGNMENT = rf"""(?i){_NAMES}["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -31,7 +33,11 @@ BASE_KINDS = ("assign", "access", "hex")
 
 
 def _spans(text: Column, pattern: str, kind: str, rank: int, hint: str | None = None) -> Column:
-    """Spans of all matches, placed by the lengths of the texts between them."""
+    """Spans of all matches, placed by the lengths of the texts between them.
+
+    They are placed block by block, as adding to one long array would copy it
+    at every match.
+    """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(2)) if kind == "assign" else matches
     between = F.split(text, pattern, -1)
@@ -50,7 +56,19 @@ def _spans(text: Column, pattern: str, kind: str, rank: int, hint: str | None =
         return F.struct(F.coalesce(end, start).alias("at"), spans.alias("spans"))
 
     none = F.expr("CAST(array() AS array<struct<start: int, rank: int, end: int, kind: string>>)")
-    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), place, lambda done: done["spans"])
+
+    def place_block(done: Column, block: Column) -> Column:
+        begun = F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("spans"))
+        return F.concat(done, F.array(F.aggregate(block, begun, place)))
+
+    def place_all(steps: Column) -> Column:
+        first = F.sequence(F.lit(1), F.size(steps), F.lit(BLOCK_SPANS))
+        blocks = F.transform(first, lambda i: F.slice(steps, i, BLOCK_SPANS))
+        begin = F.array(F.struct(F.lit(0).alias("at"), none.alias("spans")))
+        return F.aggregate(blocks, begin, place_block, lambda done: F.flatten(F.transform(done, lambda d: d["spans"])))
+
+    # As the only element of an array, the steps are made once for all blocks.
+    found = F.transform(F.array(steps), place_all)[0]
     return F.when(text.rlike(hint or pattern), found).otherwise(none)
 
 
@@ -86,8 +104,13 @@ def find_credentials(docs: DataFrame, id_column: str = "doc_id", text_column: st
             others, lambda o: (o["start"] < span["end"] + SCOPE_CHARS) & (o["end"] > span["start"] - SCOPE_CHARS)
         )
 
-    keys = F.filter("bare_key", lambda k: near(k, F.concat("access", "address")))
-    endpoints = F.filter("address", lambda e: near(e, secrets))
+    def within(span: Column, others: Column) -> Column:
+        return F.exists(others, lambda o: (o["start"] <= span["start"]) & (o["end"] >= span["end"]))
+
+    address = F.coalesce("address", F.slice("access", 1, 0))
+    parts = parts.select("*", F.filter("bare_key", lambda k: ~within(k, address)).alias("own_key"))
+    keys = F.filter("bare_key", lambda k: near(k, F.col("access")) | (~within(k, address) & near(k, address)))
+    endpoints = F.filter("address", lambda e: near(e, F.concat("strong", "own_key")))
     none = F.slice("access", 1, 0)
     spans = F.concat("strong", keys, F.coalesce(endpoints, none))
     return parts.select(F.col("id").alias(id_column), F.array_sort(spans).alias("spans"))

@@ -63,3 +63,16 @@ def test_a_key_and_an_address_complete_each_other(documents):
     rows = [(1, f"{key} {url}"), (2, f"{url} {key}"), (3, f"{key}{far} {url}"), (4, f"token=abcdef123 {far} {key} 10.0.0.1")]
     kinds = {r.doc_id: [s["kind"] for s in r.spans] for r in find_credentials(documents(rows)).collect()}
     assert kinds == {1: ["key", "endpoint"], 2: ["endpoint", "key"], 3: [], 4: ["assign", "key", "endpoint"]}
+
+
+def test_the_path_of_an_address_completes_none(documents):
+    link = "https://example.com/Blog/2024/05/How/To/Write/Better/Articles/Now"
+    rows = [(1, link), (2, f"see {link} or {link}"), (3, f"{link} AKIA{'Q7' * 8}")]
+    kinds = {r.doc_id: [s["kind"] for s in r.spans] for r in find_credentials(documents(rows)).collect()}
+    assert kinds == {1: [], 2: [], 3: ["endpoint", "key", "access"]}
+
+
+def test_many_spans_in_one_text(documents):
+    text = " é ".join(["0a" * 12, "token=abcdef1"] * 1000)
+    (row,) = find_credentials(documents([(1, text)])).select(span_list("spans").alias("spans")).collect()
+    assert row.spans == spans_by_regex(text)
