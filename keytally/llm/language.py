@@ -163,11 +163,12 @@ def fit_languages(
 
     Documents name one language each. Passages of several documents are put
     one after another to make code-switched training sequences, from which
-    the transitions are learned. Rows with a NULL language are left out.
+    the transitions are learned. Rows with a NULL language and texts without
+    words are left out.
     """
     docs = docs.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang")
-    ).where("lang IS NOT NULL AND text IS NOT NULL")
+    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
     share = F.lit(0.0)
     for lang, count in counts.items():

@@ -2,10 +2,11 @@
 
 Two words are similar when they share many three-letter subsequences, gaps
 allowed at a discount, so ``idi-ot``, ``i.d.i.o.t`` and ``i d i o t`` all stay
-close to ``idiot``. The kernel between any word and a fixed set of landmark
-words (the Nyström method) turns a sentence into a short vector, and a linear
-support vector machine separates toxic from clean sentences in that space.
-The sentences of a labelled text bear its label, and their vectors are added up.
+close to ``idiot``. The kernel values of a text's different words with a fixed
+set of landmark words are added up and, times the inverse square root of the
+landmarks' own kernel matrix, give the text a short vector (the Nystroem
+method). A linear support vector machine separates toxic from clean texts in
+that space. Labels belong to whole texts, so texts are not cut into sentences.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ GAP_DISCOUNT = 0.9
 KERNEL_POWER = 3
 # A kernel value below this, before the power, counts as no likeness at all.
 NEAR = 0.5
+# Directions in which the landmarks hardly differ are not blown up beyond this.
+LEAST_EIGENVALUE = 0.01
 # Distinct words that a task remembers before it starts anew.
 KNOWN_WORDS = 4_000_000
 # Distances between the first and second, and second and third letter.
@@ -155,6 +158,15 @@ class _Likeness:
         self.row = np.empty(0, np.int64)
         self.values = np.zeros((1, self.table.shape[1]), np.float32)  # row 0: like no landmark
 
+    def among_landmarks(self, landmarks: tuple[bytes, ...]) -> np.ndarray:
+        """Kernel values of the landmarks with each other."""
+        size = np.array([len(x) for x in landmarks])
+        end = np.cumsum(size)
+        near, values = _kernel(np.frombuffer(b"".join(landmarks), np.uint8), end - size, end, self.table, self.highest)
+        out = np.zeros((len(landmarks), len(landmarks)))
+        out[near] = values
+        return out
+
     def of(self, t: Texts) -> np.ndarray:
         w = units(t)
         if len(self.known) > KNOWN_WORDS:
@@ -176,6 +188,12 @@ class _Likeness:
         return out
 
 
+def _inverse_root(kernel: np.ndarray) -> np.ndarray:
+    """The inverse square root of a kernel matrix, which turns kernel values into Nystroem features."""
+    values, vectors = np.linalg.eigh((kernel + kernel.T) / 2)
+    return (vectors / np.sqrt(np.maximum(values, LEAST_EIGENVALUE))) @ vectors.T
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -188,7 +206,8 @@ def fit_toxicity(
 
     ``labels`` has a row per labelled document with 1 for toxic and 0 for
     clean; the sample follows from a hash of the id. Rows with a NULL label
-    are left out. Without examples of both labels, every text scores 0.
+    are left out. Without texts of both labels, or without a word that marks
+    the toxic ones, every text scores 0.
     """
     labels = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("toxic")).where("toxic IN (0, 1)")
     counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
@@ -199,12 +218,15 @@ def fit_toxicity(
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     rows = docs.join(sample, "id").orderBy("id").select("text", "toxic").toArrow().combine_chunks()
     toxic = rows.column("toxic").to_numpy() == 1
-    if toxic.all() or not toxic.any():
+    mixed = toxic.any() and not toxic.all()
+    landmarks = _landmarks(rows.column("text").combine_chunks(), toxic) if mixed else ()
+    if not landmarks:
         return ToxicityModel((b"-",), np.zeros(1), 0.0, 0.0, -30.0)
-    landmarks = _landmarks(rows.column("text").combine_chunks(), toxic)
     likeness = _Likeness(landmarks)
     x = np.sqrt(np.concatenate([likeness.of(t) for t in texts(rows.column("text").combine_chunks())]))
-    weights, bias = _separate(x, toxic)
+    to_features = _inverse_root(likeness.among_landmarks(landmarks))
+    weights, bias = _separate(x @ to_features, toxic)
+    weights = to_features @ weights
     slope, shift = _calibrate(x @ weights + bias, toxic)
     return ToxicityModel(landmarks, weights, bias, slope, shift)
 
@@ -227,6 +249,8 @@ def _landmarks(column: pa.Array, toxic: np.ndarray) -> tuple[bytes, ...]:
     lead = (among_toxic / toxic.sum() - among_clean / (~toxic).sum()) / np.sqrt(among_toxic + among_clean + 1)
     best = np.argsort(-lead, kind="stable")[: LANDMARKS * 6]
     candidates = [spelled[int(distinct[i])] for i in best if among_toxic[i]]
+    if not candidates:
+        return ()
     table = _landmark_table(candidates)
     chosen: list[int] = []
     for i in range(len(candidates)):

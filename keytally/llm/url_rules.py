@@ -47,9 +47,9 @@ def site_rule(name: str, verdict: str) -> Rule:
 
 
 def word_rule(word: str, verdict: str) -> Rule:
-    """A rule for a word, or words joined by signs, anywhere in the host or path."""
-    pattern = rf"(?<![A-Za-z0-9]){re.escape(word)}(?![A-Za-z0-9])"
-    return Rule(word, verdict, pattern, tuple(_TOKEN.findall(word)), False)
+    """A rule for a word, or words joined by signs, anywhere in the host or path, in either case."""
+    pattern = rf"(?i)(?<![A-Za-z0-9]){re.escape(word)}(?![A-Za-z0-9])"
+    return Rule(word, verdict, pattern, tuple(_TOKEN.findall(word.lower())), False)
 
 
 SITE_RULES = (
@@ -95,7 +95,7 @@ def judge_urls(
         for batch in batches:
             found = []
             for address in map(str.__add__, batch.column("host").to_pylist(), batch.column("path").to_pylist()):
-                candidates = {i for word in {"", *_TOKEN.findall(address)} for i in filed.get(word, ())}
+                candidates = {i for word in {"", *_TOKEN.findall(address), *_TOKEN.findall(address.lower())} for i in filed.get(word, ())}
                 fitting = [rules[i] for i in candidates if patterns[i].search(address)]
                 best = min(fitting, key=lambda r: (not r.for_site, -len(r.name), r.name), default=None)
                 found.append(
@@ -113,7 +113,8 @@ def judge_urls(
 def _file_rules(urls: DataFrame, rules: Sequence[Rule]) -> dict[str, list[int]]:
     """Rule numbers by their rarest word; rules without words are under the empty one."""
     words = sorted({w for r in rules for w in r.words})
-    named = F.array_distinct(F.regexp_extract_all(F.concat("host", "path"), F.lit("[A-Za-z0-9]+"), F.lit(0)))
+    address = F.concat("host", "path")
+    named = F.array_union(*(F.regexp_extract_all(a, F.lit("[A-Za-z0-9]+"), F.lit(0)) for a in (address, F.lower(address))))
     used = urls.select(F.explode(F.array_intersect(named, F.lit(words).cast("array<string>"))).alias("word"))
     often = {r["word"]: r["count"] for r in used.groupBy("word").count().collect()}
     filed = defaultdict(list)

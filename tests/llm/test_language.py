@@ -48,3 +48,10 @@ def test_languages_of_held_out_switched_and_odd_texts(documents):
 def test_nothing_to_learn_from(documents):
     model = language.fit_languages(documents([(1, "text", None, "a")]))
     assert language.identify_languages(documents([(1, "text")]), model).first().lang_pred == "und"
+
+
+def test_blank_texts_name_no_language(spark, documents):
+    some = [(1, " ".join(WORDS["en"]), "en", "a"), (2, " ".join(WORDS["de"]), "de", "a")]
+    blank = [(3, "", "fr", "a"), (4, " \n", "it", "a")]
+    assert language.fit_languages(documents(some + blank)).languages == ("de", "en")
+    assert language.fit_languages(documents(blank)).languages == (language.UNKNOWN,)

@@ -37,3 +37,9 @@ def test_without_examples_nothing_is_toxic(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     docs = documents([(1, "blockhead"), (None, None)])
     assert [r.predicted for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect()] == [0, 0]
+
+
+def test_blank_toxic_examples_mark_nothing(spark, documents):
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 0)], "doc_id long, toxic int")
+    docs = documents([(1, ""), (2, None), (3, "a garden letter")])
+    assert [r.predicted for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect()] == [0, 0, 0]

@@ -1,3 +1,4 @@
+import re
 from datetime import datetime
 
 from keytally.llm.revisits import resolve_revisits
@@ -44,3 +45,17 @@ def test_revisits_refer_to_the_latest_earlier_response(spark):
         6: (None, "missing"), 7: (None, "missing"), 8: (None, "missing"),
     }
     assert found[3].headers == {"content-type": "text/html", "etag": 'W/"a"', "date": "2"}
+
+
+def test_words_are_blocked_in_either_case_and_as_by_trying_every_rule(spark):
+    parts = ["Casino", "casino", "news", "PoKeR", "sexton", "en", "xxx-a"]
+    hosts = ["a.org", "example.net", "www.example.com", "SPAM.net"]
+    urls = [f"http://{h}/{a}/{b}" for h in hosts for a in parts for b in parts]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = [*SITE_RULES, *WORD_RULES]
+    for row in judge_urls(pages, rules).collect():
+        fitting = [r for r in rules if re.search(r.pattern, row.host + row.path)]
+        best = min(fitting, key=lambda r: (not r.for_site, -len(r.name), r.name), default=None)
+        assert row.verdict == (best.verdict if best else "allow")
+        if "/casino/" in row.path.lower() and not row.rule:
+            assert row.verdict == BLOCK
