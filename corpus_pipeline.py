@@ -35,8 +35,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     A document of nothing but such lines is a copy of others and keeps its
     text, for the near-duplicate stage to keep one of them.
     """
-    cleaned = drop_boilerplate_lines(docs.withColumn("whole_text", F.col("text")))
-    text = F.when(F.trim("text") == "", F.col("whole_text")).otherwise(F.col("text"))
+    whole = _new_name(docs, "whole_text")
+    cleaned = drop_boilerplate_lines(docs.withColumn(whole, F.col("text")))
+    text = F.when(F.trim("text") == "", F.col(whole)).otherwise(F.col("text"))
     cleaned = cleaned.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*docs.columns)
 
@@ -55,13 +56,22 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the mixture takes, with the number of ``repeats``.
 
-    Documents without an id are told apart by their source and text.
+    Documents without an id are told apart by their source and text. A column
+    named ``repeats`` is replaced.
     """
+    key, docs = _new_name(docs, "key"), docs.drop("repeats")
     stand_in = F.when(F.col("doc_id").isNull(), F.xxhash64("source", "text")).alias("stand_in")
-    docs_by_key = docs.withColumn("key", F.struct("doc_id", stand_in))
-    taken = mix_sources(docs_by_key, repeating_weights(1, 2, 3), id_column="key").where("taken > 0")
-    repeats = taken.groupBy("key").agg(F.max(F.expr("taken div size")).alias("repeats"))
-    return docs_by_key.join(repeats, "key").select(*docs.columns, "repeats")
+    docs_by_key = docs.withColumn(key, F.struct("doc_id", stand_in))
+    taken = mix_sources(docs_by_key, repeating_weights(1, 2, 3), id_column=key).where("taken > 0")
+    repeats = taken.groupBy(key).agg(F.max(F.expr("taken div size")).alias("repeats"))
+    return docs_by_key.join(repeats, key).select(*docs.columns, "repeats")
+
+
+def _new_name(docs: DataFrame, name: str) -> str:
+    """The name, with underscores behind it while the documents have such a column."""
+    while name in docs.columns:
+        name += "_"
+    return name
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
