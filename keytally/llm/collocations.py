@@ -9,13 +9,18 @@ pass together with the border around it, until no border phrase is frequent
 
 Tasks know the proposed phrases by a bit filter of fixed size. A phrase that
 it lets through by mistake is counted like the others, and found rare.
+
+Most of the border is rare, and it has far more phrases than are ever reported.
+So it is counted without its texts: as sorted numbers of 40 bits, packed by
+their distances. Phrases that share a number can only look more frequent than
+they are, and the next pass counts them by text.
 """
 
 from __future__ import annotations
 
 import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +40,17 @@ SAMPLE = 0.1
 SAMPLE_MARGIN = 0.5  # a phrase is proposed from this share of the occurrences expected in the sample
 FILTER_BITS = 26  # the filter takes 2 ** FILTER_BITS bits, 8 MiB
 CHUNK_BYTES = 1 << 19  # texts that a task counts at once
+KEY_BITS = 40  # of a phrase's hash, where phrases are counted without their texts
+RANGE_BITS = 10  # the keys are dealt out in 2 ** RANGE_BITS ranges; a task holds one range at a time
+HELD_KEYS = 1 << 21  # different keys that a task gathers before it packs them
 UNKNOWN = "und"
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?\n\x0b\x0c\r"]] = True
 _WEIGHTS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
-_ROWS = "key bigint, lang string, phrase string, words int, n bigint"
+_ROWS = "lang string, phrase string, words int, n bigint"
+
+Keys = tuple[np.ndarray, np.ndarray]  # sorted keys and how often each occurs
 
 
 def collocations(
@@ -88,25 +98,117 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, sample: float, f
     The row of a language with no ``words`` has the number of all its words.
     """
     spark = docs.sparkSession
-    seen = docs.sample(sample, seed=1).mapInArrow(_occurrences(longest), "key bigint, n bigint")
-    proposed = seen.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= max(2, int(sample * least * SAMPLE_MARGIN)))
-    new = _filter(proposed, filter_bits)
+    seen = _frequent_keys(docs.sample(sample, seed=1), _all_keys(longest), max(2, int(sample * least * SAMPLE_MARGIN)))
+    new = _filter(seen, filter_bits)
     known = np.zeros_like(new)
     found = None
     while found is None or new.any():
+        first_pass = found is None
         filters = spark.sparkContext.broadcast([zlib.compress(known, 1), zlib.compress(new, 1)])
-        count = _counts(filters, longest, found is None)
-        counted = docs.mapInArrow(count, _ROWS).groupBy("key", "lang", "phrase", "words").agg(F.sum("n").alias("a"))
+        counted = docs.mapInArrow(_counts(filters, longest, first_pass), _ROWS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("a"))
         counted = materialize(counted.where((F.col("a") >= least) | (F.col("words") == 0)), "counted")
+        found = counted if found is None else found.unionByName(counted)
+        border = _filter(_frequent_keys(docs, _border_keys(filters, longest, first_pass), least), filter_bits)
         filters.destroy()
-        exact = counted.where("phrase IS NOT NULL").select("lang", "phrase", "words", "a")
-        found = exact if found is None else found.unionByName(exact)
         known |= new
-        new = _filter(counted.where("phrase IS NULL"), filter_bits)
-        new &= ~known
+        new = border & ~known
     return found
 
 
+def _frequent_keys(docs: DataFrame, pick: Callable[[pa.RecordBatch], Iterator[np.ndarray]], least: int) -> DataFrame:
+    """The keys that ``pick`` takes from the texts ``least`` times or more."""
+    packed = docs.mapInArrow(_packed(pick, least), "range int, keys binary")
+    return packed.repartition("range").sortWithinPartitions("range").mapInArrow(_reaching(least), "key bigint")
+
+
+def _packed(pick: Callable[[pa.RecordBatch], Iterator[np.ndarray]], least: int):
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[Keys] = []
+        for batch in batches:
+            for keys in pick(batch):
+                key, n = np.unique(keys & np.uint64((1 << KEY_BITS) - 1), return_counts=True)
+                held.append((key, n.astype(np.uint32)))
+                if sum(len(key) for key, _ in held) > HELD_KEYS:
+                    held = [_merged(held, least)]
+                    if len(held[0][0]) > HELD_KEYS // 2:
+                        yield _by_range(held.pop())
+        if held:
+            yield _by_range(_merged(held, least))
+
+    return pack
+
+
+def _merged(held: list[Keys], least: int) -> Keys:
+    """Add up equal keys; counts above ``least`` say no more than ``least`` does."""
+    key, n = (np.concatenate(part) for part in zip(*held))
+    order = np.argsort(key, kind="stable")
+    key, n = key[order], n[order]
+    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[: len(key)])
+    total = np.add.reduceat(n, first) if len(first) else n
+    return key[first], np.minimum(total, least).astype(np.uint32)
+
+
+def _by_range(keys: Keys) -> pa.RecordBatch:
+    """One row per range of keys: the distances between them and their counts, byte by byte.
+
+    The two low bytes of the distances are as good as random, so only the
+    others and the counts are compressed.
+    """
+    key, n = keys
+    shift = np.uint64(KEY_BITS - RANGE_BITS)
+    number, begin = np.unique(key >> shift, return_index=True)
+    rows = []
+    for at, end in zip(begin, [*begin[1:], len(key)]):
+        inside = key[at:end] & ((np.uint64(1) << shift) - np.uint64(1))
+        distance = _bytes(np.diff(inside, prepend=np.uint64(0)))
+        high = zlib.compress(distance[2:].tobytes() + _bytes(n[at:end]).tobytes(), 1)
+        rows.append(int(end - at).to_bytes(4, "little") + distance[:2].tobytes() + high)
+    return pa.RecordBatch.from_arrays([pa.array(number.astype(np.int32)), pa.array(rows, pa.binary())], names=["range", "keys"])
+
+
+def _unpacked(number: int, row: bytes) -> Keys:
+    size = int.from_bytes(row[:4], "little")
+    low = np.frombuffer(row, np.uint8, 2 * size, 4).reshape(2, size)
+    high = np.frombuffer(zlib.decompress(row[4 + 2 * size :]), np.uint8).reshape(6, size)
+    distance = _numbers(np.concatenate([low, high[:2]]))
+    return np.cumsum(distance, dtype=np.uint64) + np.uint64(number << (KEY_BITS - RANGE_BITS)), _numbers(high[2:])
+
+
+def _bytes(values: np.ndarray) -> np.ndarray:
+    """All lowest bytes, then all second ones, and so on."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T
+
+
+def _numbers(planes: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(planes.T).view("<u4")[:, 0]
+
+
+def _reaching(least: int):
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[Keys] = []
+        size, current = 0, None
+
+        def frequent() -> pa.RecordBatch:
+            key, n = _merged(held, least)
+            return pa.RecordBatch.from_arrays([pa.array(key[n >= least].view(np.int64))], names=["key"])
+
+        for batch in batches:
+            for number, row in zip(batch.column("range").to_pylist(), batch.column("keys")):
+                if number != current and held:
+                    yield frequent()
+                    held, size = [], 0
+                current = number
+                held.append(_unpacked(number, row.as_py()))
+                size += len(held[-1][0])
+                if size > 2 * max(HELD_KEYS, len(held[0][0])):
+                    held = [_merged(held, least)]
+                    size = len(held[0][0])
+        if held:
+            yield frequent()
+
+    return reach
+
+
 def _filter(keys: DataFrame, filter_bits: int) -> np.ndarray:
     """The lowest bits of the keys as a set of bits, put together on the executors."""
     low = F.col("key").bitwiseAND((1 << filter_bits) - 1)
@@ -147,64 +249,77 @@ def _chunks(batch: pa.RecordBatch, longest: int) -> Iterator[tuple[Texts, Words,
         yield t, w, code, langs.dictionary, keys
 
 
-def _occurrences(longest: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for *_, keys in _chunks(batch, longest):
-                every = np.concatenate(keys)
-                key, n = np.unique(every[every != 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
+def _all_keys(longest: int):
+    def pick(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for *_, keys in _chunks(batch, longest):
+            for key in keys:
+                yield key[key != 0]
 
-    return count
+    return pick
+
+
+def _filters(filters: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    known, new = (np.frombuffer(zlib.decompress(bits), np.uint64) for bits in filters.value)
+    return known, new
+
+
+def _border_keys(filters: Broadcast, longest: int, first_pass: bool):
+    """Phrases that no pass has counted by text although all their parts were.
+
+    In a later pass one of the parts must be new, as the border around the
+    others has been counted before.
+    """
+    opened: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def pick(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        if not opened:
+            opened.append(_filters(filters))
+        known, new = opened[0]
+        for *_, keys in _chunks(batch, longest):
+            shorter = shorter_new = None
+            for m, key in enumerate(keys):
+                size = len(key)
+                real = key != 0
+                is_known = _within(known, key) & real
+                is_new = _within(new, key) & real & ~is_known
+                border = real & ~is_known & ~is_new
+                if m == 0:
+                    border &= first_pass
+                else:
+                    border &= shorter[:size] & shorter[1 : size + 1]
+                    border &= shorter_new[:size] | shorter_new[1 : size + 1]
+                yield key[border]
+                shorter, shorter_new = is_known | is_new, is_new
+
+    return pick
 
 
 def _counts(filters: Broadcast, longest: int, first_pass: bool):
-    """Count the new phrases by text, and their border by key.
+    """Count the new phrases by text, and in the first pass all words of each language.
 
-    Each phrase is counted in one pass as a proposed one: the first in which
-    its bit is set.
+    Each phrase is counted in one pass only: the first in which its bit is set.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, new = (np.frombuffer(zlib.decompress(bits), np.uint64) for bits in filters.value)
+        known, new = _filters(filters)
         for batch in batches:
             for t, w, code, langs, keys in _chunks(batch, longest):
                 flat, start, end = _single_spaced(t, w)
-                shorter = shorter_new = None
                 for m, key in enumerate(keys):
-                    real = key != 0
-                    is_known = _within(known, key) & real
-                    is_new = _within(new, key) & real & ~is_known
-                    at = np.flatnonzero(is_new)
+                    at = np.flatnonzero(_within(new, key) & ~_within(known, key) & (key != 0))
                     _, first, n = np.unique(key[at], return_index=True, return_counts=True)
                     at = at[first]
-                    yield _rows(key[at], langs.take(pa.array(code[w.text[at]])), _strings(flat, start[at], end[at + m]), m + 1, n)
-                    if m == 0:
-                        border = real & ~is_known & ~is_new & first_pass
-                    else:
-                        size = len(key)
-                        border = real & ~is_known & ~is_new & shorter[:size] & shorter[1 : size + 1]
-                        border &= shorter_new[:size] | shorter_new[1 : size + 1]
-                    value, n = np.unique(key[border], return_counts=True)
-                    yield _rows(value, None, None, m + 1, n)
-                    shorter, shorter_new = is_known | is_new, is_new
+                    yield _rows(langs.take(pa.array(code[w.text[at]])), _strings(flat, start[at], end[at + m]), m + 1, n)
                 if first_pass:
                     n = np.bincount(code[w.text], minlength=len(langs))
-                    yield _rows(np.zeros(len(n), np.uint64), langs, pa.array([""] * len(n), pa.string()), 0, n)
+                    yield _rows(langs, pa.array([""] * len(n), pa.string()), 0, n)
 
     return count
 
 
-def _rows(key: np.ndarray, langs: pa.Array | None, phrases: pa.Array | None, size: int, n: np.ndarray) -> pa.RecordBatch:
-    none = pa.nulls(len(key), pa.string())
-    arrays = [
-        pa.array(key.view(np.int64)),
-        none if langs is None else langs,
-        none if phrases is None else phrases,
-        pa.array(np.full(len(key), size, np.int32)),
-        pa.array(n.astype(np.int64)),
-    ]
-    return pa.RecordBatch.from_arrays(arrays, names=["key", "lang", "phrase", "words", "n"])
+def _rows(langs: pa.Array, phrases: pa.Array, size: int, n: np.ndarray) -> pa.RecordBatch:
+    arrays = [langs, phrases, pa.array(np.full(len(n), size, np.int32)), pa.array(n.astype(np.int64))]
+    return pa.RecordBatch.from_arrays(arrays, names=["lang", "phrase", "words", "n"])
 
 
 def _single_spaced(t: Texts, w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
