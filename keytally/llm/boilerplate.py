@@ -37,30 +37,38 @@ def drop_boilerplate_lines(
     Repeated rows count as pages of their own. Columns of ``pages`` named
     ``n_lines`` or ``n_dropped`` are replaced.
 
-    At most ``average lines of a page / ratio`` lines of a host can exceed
-    the ratio, which bounds the list that its pages are compared with. Each
-    page is compared with the list once, not line by line.
+    Only the lines that a page shares with its host's boilerplate are brought
+    back to it, so the number of boilerplate lines does not slow down a page.
+    Pages of a host with the same text share one such list.
     """
-    lines = F.split(text_column, "\n", -1)
+    host, text = F.col(f"`{host_column}`"), F.col(f"`{text_column}`")
+    lines = F.split(text, "\n", -1)
     written = F.filter(lines, lambda line: F.trim(line) != "")
-    seen = pages.select(F.col(host_column).alias("host"), F.array_distinct(F.transform(written, _mark)).alias("marks"))
-    totals = seen.groupBy("host").agg(F.count("*").alias("pages")).withColumnRenamed("host", "site")
-    counts = seen.select("host", F.explode("marks").alias("mark")).groupBy("host", "mark").agg(F.count("*").alias("held"))
+    marks = F.array_distinct(F.transform(written, _mark))
+    seen = pages.select(host.alias("host"), _mark(text).alias("page"), marks.alias("marks"))
+    totals = seen.groupBy(F.col("host").alias("site")).agg(F.count("*").alias("pages"))
+    held = seen.select("host", "page", F.explode("marks").alias("mark"))
     common = (
-        counts.where(F.col("held") >= least_pages)
+        held.groupBy("host", "mark")
+        .agg(F.count("*").alias("held"))
+        .where(F.col("held") >= least_pages)
         .join(totals, F.col("host").eqNullSafe(F.col("site")))
         .where(F.col("held") > ratio * F.col("pages"))
-        .groupBy(F.col("host").alias("__host"))
-        .agg(F.collect_list("mark").alias("__boilerplate"))
+        .select("site", F.col("mark").alias("common"))
     )
     common = materialize(common, "boilerplate")
-    repeated = F.array_intersect(F.transform(lines, _mark), "__boilerplate")
+    repeated = (
+        held.join(common, F.col("host").eqNullSafe(F.col("site")) & (F.col("mark") == F.col("common")))
+        .groupBy(F.col("host").alias("__host"), F.col("page").alias("__page"))
+        .agg(F.collect_set("mark").alias("__repeated"))
+    )
+    repeated = materialize(repeated, "repeated_lines")
     kept = F.filter("__lines", lambda line: ~F.array_contains("__repeated", _mark(line)))
     others = [F.col(f"`{c}`") for c in pages.columns if c not in (text_column, "n_lines", "n_dropped")]
     return (
-        pages.join(common, F.col(f"`{host_column}`").eqNullSafe(F.col("__host")), "left")
-        .select(*others, lines.alias("__lines"), repeated.alias("__repeated"))
-        .select(*others, "__lines", F.when(F.size("__repeated") > 0, kept).otherwise(F.col("__lines")).alias("__kept"))
+        pages.join(repeated, host.eqNullSafe(F.col("__host")) & (_mark(text) == F.col("__page")), "left")
+        .select(*others, lines.alias("__lines"), "__repeated")
+        .select(*others, "__lines", F.when(F.col("__repeated").isNotNull(), kept).otherwise(F.col("__lines")).alias("__kept"))
         .select(
             *others,
             F.array_join("__kept", "\n").alias(text_column),
@@ -70,8 +78,8 @@ def drop_boilerplate_lines(
     )
 
 
-def _mark(line: Column) -> Column:
-    return F.xxhash64(line)
+def _mark(text: Column) -> Column:
+    return F.xxhash64(text)
 
 
 def run_boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

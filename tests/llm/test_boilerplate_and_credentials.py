@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 from keytally.llm.boilerplate import drop_boilerplate_lines
 from keytally.llm.credentials import find_credentials, span_list
@@ -24,6 +25,27 @@ def test_lines_on_few_pages_of_a_large_site_go(documents):
     assert found == {i: (f"own {i}" + "\nshared by four" * (i < 4), int(i < 6)) for i in range(600)}
 
 
+def test_dropped_lines_match_plain_counts(documents):
+    rng = random.Random(8)
+    pool = [f"line {k}" for k in range(40)] + ["", "  ", "\t"]
+    rows = [
+        (i, rng.choice([None, ""]) if i % 50 == 0 else "\n".join(rng.choices(pool, k=rng.randrange(1, 9))), "en", rng.choice(["a", "a", "b", None]))
+        for i in range(400)
+    ]
+    rows += [(400 + i, rows[7][1], "en", "a") for i in range(30)]
+    pages = Counter(r[3] for r in rows)
+    held = Counter((r[3], line) for r in rows for line in set((r[1] or "").split("\n")) if line.strip(" "))
+    common = {key for key, n in held.items() if n >= 5 and n > 0.12 * pages[key[0]]}
+    assert 0 < len(common) < len(held)
+    expected = {}
+    for i, text, _, source in rows:
+        lines = [] if text is None else text.split("\n")
+        kept = [line for line in lines if (source, line) not in common]
+        expected[i] = (None if text is None else "\n".join(kept), len(lines), len(lines) - len(kept))
+    found = drop_boilerplate_lines(documents(rows), ratio=0.12, least_pages=5).collect()
+    assert {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in found} == expected
+
+
 def spans_by_regex(text):
     kinds = (
         (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", "assign"),
