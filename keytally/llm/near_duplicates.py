@@ -43,6 +43,7 @@ LOW_BITS = 2
 ESTIMATE_MARGIN = 0.21
 BLOCK_ROWS = 2048
 BLOCK_SHINGLES = 4_000_000
+LARGE_CLASSES = 10_000
 
 _MULTIPLIERS = (mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64)).astype(np.uint32)
@@ -70,8 +71,9 @@ def near_duplicates(
     signed = materialize(_signed(docs, shingle_words), "signatures")
     usable = signed.where("id IS NOT NULL AND n_shingles > 0")
     same_set = ["set_sum", "set_mix", "n_shingles"]
-    classes = usable.groupBy(*same_set).agg(F.min(F.struct("id", "signature", "bands")).alias("first"))
-    classes = materialize(classes.select("n_shingles", "first.*"), "classes")
+    first = F.min(F.struct("id", "signature", "bands")).alias("first")
+    classes = usable.groupBy(*same_set).agg(F.count("*").alias("copies"), first)
+    classes = materialize(classes.select(*same_set, "copies", "first.*"), "classes")
 
     loose = connected_components(_candidate_links(classes, similar_percent))
     roots = loose.select(F.col("component").alias("node"), "component").distinct()
@@ -79,20 +81,31 @@ def near_duplicates(
     members = materialize(members.join(classes.select("id", "n_shingles"), "id"), "candidates")
     exact = connected_components(_confirmed_links(docs, members, shingle_words, similar_percent))
 
-    class_ids = usable.groupBy(*same_set).agg(F.min("id").alias("class_id"))
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "class_id", "id"))
-    return (
-        signed.join(class_ids, same_set, "left")
-        .join(exact.withColumnRenamed("node", "class_id"), "class_id", "left")
-        .select(
-            F.col("id").alias(id_column),
-            "n_shingles",
-            component.alias("component_id"),
-            F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
-        )
+    component = F.coalesce("component", "id").alias("component_id")
+    classes = classes.join(exact.withColumnRenamed("node", "id"), "id", "left").select(*same_set, "copies", component)
+    unlinked = signed.where("id IS NULL OR n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
+    return unlinked.unionByName(_with_class(usable.select("id", *same_set), classes, same_set)).select(
+        F.col("id").alias(id_column),
+        "n_shingles",
+        "component_id",
+        F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"),
     )
 
 
+def _with_class(rows: DataFrame, classes: DataFrame, same_set: list[str]) -> DataFrame:
+    """Give each row the component of its class, without bringing a large class into one task.
+
+    At most ``LARGE_CLASSES`` classes can hold more than that fraction of all
+    rows. They are broadcast; the copies of the others meet their class in a shuffle.
+    """
+    classes = materialize(classes, "components")
+    fair_share = classes.agg(F.sum("copies") / LARGE_CLASSES).scalar()
+    large = F.broadcast(classes.where(F.col("copies") > fair_share).drop("copies"))
+    others = classes.where(F.col("copies") <= fair_share).drop("copies")
+    spread = rows.join(large, same_set, "left_anti").join(others, same_set)
+    return rows.join(large, same_set).unionByName(spread).select("id", "n_shingles", "component_id")
+
+
 def _signed(docs: DataFrame, shingle_words: int) -> DataFrame:
     schema = T.StructType(
         [

@@ -56,6 +56,13 @@ def test_groups_cut_into_blocks_lose_no_link(documents, monkeypatch):
     assert result(nd.near_duplicates(documents(rows), shingle_words=4)) == by_brute_force(rows)
 
 
+def test_large_and_small_classes_get_their_component(documents, monkeypatch):
+    monkeypatch.setattr(nd, "LARGE_CLASSES", 5)
+    rows = made_up_rows()[:40]
+    rows += [(len(rows) + k, rows[30][1] if k % 2 else "the same few words") for k in range(60)]
+    assert result(nd.near_duplicates(documents(rows), shingle_words=4)) == by_brute_force(rows)
+
+
 def test_null_ids_repeated_rows_and_empty_tables(documents):
     found = nd.near_duplicates(documents([(None, "x y z"), (7, "x y z"), (7, "x y z"), (9, "x y z")])).collect()
     assert sorted(((r.doc_id, r.component_id, r.kept) for r in found), key=repr) == [
