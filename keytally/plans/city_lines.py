@@ -35,8 +35,8 @@ def country_population_shares(lines: DataFrame) -> DataFrame:
     anywhere. Equal totals are in byte order of the country.
     """
     totals = population_by_country(lines)
-    everyone = totals.agg(F.sum("total_population").cast("decimal(20,0)")).scalar()
-    share = F.try_divide(F.col("total_population").cast("decimal(18,0)"), everyone)
+    everyone = totals.agg(F.sum(F.col("total_population").cast("decimal(19,0)")).cast("decimal(19,0)")).scalar()
+    share = F.try_divide(F.col("total_population").cast("decimal(19,0)"), everyone)
     return totals.withColumn("share", F.round(share, 3).cast("decimal(4,3)")).orderBy(
         F.col("total_population").desc(), "country"
     )
