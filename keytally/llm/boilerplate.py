@@ -12,7 +12,7 @@ line found everywhere adds one partial count per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytally.llm.storage import materialize
@@ -20,6 +20,7 @@ from keytally.sources.tables import read_table
 
 BOILERPLATE_RATIO = 0.0001
 LEAST_PAGES = 5
+LIST_MARKS = 16
 
 
 def drop_boilerplate_lines(
@@ -37,38 +38,32 @@ def drop_boilerplate_lines(
     Repeated rows count as pages of their own. Columns of ``pages`` named
     ``n_lines`` or ``n_dropped`` are replaced.
 
-    Only the lines that a page shares with its host's boilerplate are brought
-    back to it, so the number of boilerplate lines does not slow down a page.
-    Pages of a host with the same text share one such list.
+    At most ``average lines of a page / ratio`` lines of a host can exceed
+    the ratio, which bounds what its pages are compared with. These lines are
+    kept in short lists by hash, and each line of a page is looked up in one of
+    them, so a long list does not slow down a page and texts need no shuffle.
     """
     host, text = F.col(f"`{host_column}`"), F.col(f"`{text_column}`")
     lines = F.split(text, "\n", -1)
     written = F.filter(lines, lambda line: F.trim(line) != "")
-    marks = F.array_distinct(F.transform(written, _mark))
-    seen = pages.select(host.alias("host"), _mark(text).alias("page"), marks.alias("marks"))
+    seen = pages.select(host.alias("host"), F.array_distinct(F.transform(written, _mark)).alias("marks"))
     totals = seen.groupBy(F.col("host").alias("site")).agg(F.count("*").alias("pages"))
-    held = seen.select("host", "page", F.explode("marks").alias("mark"))
     common = (
-        held.groupBy("host", "mark")
+        seen.select("host", F.explode("marks").alias("mark"))
+        .groupBy("host", "mark")
         .agg(F.count("*").alias("held"))
         .where(F.col("held") >= least_pages)
         .join(totals, F.col("host").eqNullSafe(F.col("site")))
         .where(F.col("held") > ratio * F.col("pages"))
-        .select("site", F.col("mark").alias("common"))
+        .select("host", "mark")
     )
-    common = materialize(common, "boilerplate")
-    repeated = (
-        held.join(common, F.col("host").eqNullSafe(F.col("site")) & (F.col("mark") == F.col("common")))
-        .groupBy(F.col("host").alias("__host"), F.col("page").alias("__page"))
-        .agg(F.collect_set("mark").alias("__repeated"))
-    )
-    repeated = materialize(repeated, "repeated_lines")
-    kept = F.filter("__lines", lambda line: ~F.array_contains("__repeated", _mark(line)))
+    tables = materialize(_hash_tables(materialize(common, "boilerplate")), "boilerplate_tables")
+    kept = F.filter("__lines", lambda line: ~_is_in("__table", _mark(line)))
     others = [F.col(f"`{c}`") for c in pages.columns if c not in (text_column, "n_lines", "n_dropped")]
     return (
-        pages.join(repeated, host.eqNullSafe(F.col("__host")) & (_mark(text) == F.col("__page")), "left")
-        .select(*others, lines.alias("__lines"), "__repeated")
-        .select(*others, "__lines", F.when(F.col("__repeated").isNotNull(), kept).otherwise(F.col("__lines")).alias("__kept"))
+        pages.join(tables, host.eqNullSafe(F.col("__host")), "left")
+        .select(*others, lines.alias("__lines"), "__table")
+        .select(*others, "__lines", F.when(F.col("__table").isNotNull(), kept).otherwise(F.col("__lines")).alias("__kept"))
         .select(
             *others,
             F.array_join("__kept", "\n").alias(text_column),
@@ -78,8 +73,26 @@ def drop_boilerplate_lines(
     )
 
 
-def _mark(text: Column) -> Column:
-    return F.xxhash64(text)
+def _mark(line: Column) -> Column:
+    return F.xxhash64(line)
+
+
+def _hash_tables(common: DataFrame) -> DataFrame:
+    """``__host, __table``: the marks of each host, dealt out into lists of about ``LIST_MARKS``."""
+    lists = F.ceil(F.count("*").over(Window.partitionBy("host")) / LIST_MARKS)
+    sized = common.withColumn("lists", lists)
+    filled = sized.select("host", F.pmod("mark", "lists").alias("at"), "mark")
+    # A NULL mark adds nothing to a list, but makes sure that there is one.
+    numbers = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("lists") - 1)).alias("at")
+    every = sized.select("host", "lists").distinct().select("host", numbers, F.lit(None).cast("bigint").alias("mark"))
+    dealt = filled.unionByName(every).groupBy("host", "at").agg(F.collect_list("mark").alias("marks"))
+    in_order = F.array_sort(F.collect_list(F.struct("at", "marks")))
+    return dealt.groupBy(F.col("host").alias("__host")).agg(in_order["marks"].alias("__table"))
+
+
+def _is_in(table: str, mark: Column) -> Column:
+    at = F.pmod(mark, F.size(table).cast("bigint")).cast("int") + 1
+    return F.array_contains(F.element_at(table, at), mark)
 
 
 def run_boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
