@@ -36,6 +36,16 @@ def test_traffic_survives_stopped_repeated_and_late_loads(spark, scratch):
     assert rows(read_traffic(spark, scratch)) == [(datetime.date(1970, 1, 1), "A", "B", 3, 2), before[1]]
 
 
+def test_a_load_counts_only_the_routes_it_touches(spark, scratch):
+    first = [(1, "p", "A", "B", 10, 1), (2, "p", "C", "D", 10, 1), (3, "p", None, "B", 10, 1)]
+    late = [(4, "q", "A", "B", 20, 2), (5, "q", None, "B", 20, 2)]
+    assert apply_new_loads(spark, scratch, spark.createDataFrame(first + late, LOADED)) == [1, 2]
+    day = datetime.date(1970, 1, 1)
+    assert rows(read_traffic(spark, scratch)) == [(day, "A", "B", 2, 2), (day, "C", "D", 1, 1), (day, None, "B", 2, 2)]
+    counted = spark.read.parquet(f"{scratch}/traffic").groupBy("attempt").count()
+    assert sorted(r["count"] for r in counted.collect()) == [2, 3]
+
+
 def test_timetable_ties_and_conflicts(spark, scratch):
     records = [
         (1, "dep", "A", "B", 20, 5), (2, "dep", "Z", "Z", 10, 9),
