@@ -1,9 +1,13 @@
 import re
+import zlib
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from keytally.llm.collocations import collocations
+from keytally.llm.collocations import _uncounted_keys, collocations
 
 
 def expected(rows, least=30, first=2000):
@@ -63,3 +67,16 @@ def test_pieces_spaces_overlaps_and_order(spark):
 
 def test_no_documents(spark):
     assert found(collocations(spark.createDataFrame([], "text string, lang string"))) == []
+
+
+def test_proposed_phrases_are_first_counted_by_number():
+    batch = pa.RecordBatch.from_pydict({"text": ["a b a b", None, "c. d"], "lang": ["x", "x", "y"]})
+    none, every = np.zeros(1 << 6, np.uint64), np.full(1 << 6, 2**64 - 1, np.uint64)
+
+    def taken(known, new, first_pass):
+        filters = SimpleNamespace(value=[zlib.compress(known), zlib.compress(new)])
+        return [len(keys) for keys in _uncounted_keys(filters, 4, first_pass)(batch)]
+
+    assert taken(none, every, True) == [6, 3, 2, 1]
+    assert taken(none, none, True) == [6, 0, 0, 0]
+    assert taken(every, none, False) == taken(none, every, False) == [0, 0, 0, 0]
