@@ -102,6 +102,7 @@ def test_chunks_hold_at_most_max_rows(spark, scratch):
         if p.name.startswith("part-"):
             assert len(p.read_text(encoding="utf-8").split("\n")) - 1 <= 4
     assert sorted(r.value for r in back.collect()) == sorted(FLIGHT_LINES + ["x\r", " lead"])
+    assert not list(Path(out).glob(".*.crc"))  # checksum files would double the number of files
     with pytest.raises(Exception):
         write_chunks(lines, out)
 
