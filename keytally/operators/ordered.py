Shuffle most passengers' legs once (passenger_journeys)

Symptom: Joining flights into journeys shuffled over ten times as many MB as the flight records take on disk.
Evidence: For 0.04 GB of flight records, 442 MB were shuffled: every leg moved five or six times (duplicates, sorted parts, previous leg, journey numbers, journeys), though only passengers with very many flights need their legs cut over tasks.
Fix: Passengers with more than an even share of all legs are found by a count and still cut into sorted parts; the others are shuffled once by passenger and sorted once for all steps. The broadcast list of such passengers is always shorter than the number of shuffle partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 696 -> 517 s, shuffle 4.81 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 0.68 GB, longest task 12 -> 21 s, peak JVM execution memory of a task 307 -> 268 MB; at 6 GB of input CPU 3096 -> 1855 s, shuffle 29.09 -> 4.45 GB, spill 0.00 -> 0.16 GB, read 7.79 -> 4.09 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 691 -> 472 s, shuffle 4.13 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.69 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 304 -> 235 MB.

@@ -4,6 +4,9 @@ Rows are range-partitioned and sorted, so a group of any size is cut over many
 parts. What a part has to know of the ones before it, the sums or the last row
 of a group that goes on, is found from one row per part and group and joins
 the part as a row of its own ahead of the others.
+
+Groups that fit a task need no parts: given their ``order``, the functions
+below take each as a whole. :func:`large_groups` tells which ones do not fit.
 """
 
 from __future__ import annotations
@@ -34,36 +37,60 @@ def sorted_parts(df: DataFrame, keys: Sequence[str | Column], partitions: int |
     return materialize(placed, "sorted")
 
 
-def running_sums(rows: DataFrame, group: Sequence[str], sums: dict[str, str | Column]) -> DataFrame:
+def large_groups(df: DataFrame, group: str, partitions: int | None = None) -> DataFrame:
+    """The values of ``group`` that have more rows than an even share of all, stored as a table.
+
+    ``partitions`` is the number of shares, as in :func:`sorted_parts`. There
+    are fewer such values than shares, so they can be broadcast at any size.
+    """
+    shares = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = df.groupBy(group).agg(F.count("*").alias("size"))
+    total = sizes.agg(F.sum("size")).scalar()
+    return materialize(sizes.where(F.col("size") * shares > total).select(group), "large")
+
+
+def running_sums(
+    rows: DataFrame, group: Sequence[str], sums: dict[str, str | Column], order: Sequence[str] | None = None
+) -> DataFrame:
     """Add to every row the sums, up to and with it, of its group.
 
     ``rows`` come from :func:`sorted_parts`, sorted by the ``group`` columns
     first; an empty ``group`` sums over all rows. ``sums`` maps new columns to
-    the 64-bit values that they add up. NULLs add nothing.
+    the 64-bit values that they add up. NULLs add nothing. With ``order``, any
+    rows do, and a task takes each group as a whole in that order.
     """
     rows = rows.withColumns({name: F.coalesce(_col(v).cast("bigint"), F.lit(0)) for name, v in sums.items()})
+    upto = _within(group, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = {name: F.sum(name).over(upto) for name in sums}
+    if order is not None:
+        return rows.withColumns(values)
     totals = rows.groupBy(PART, *group).agg(*[F.sum(name).alias(name) for name in sums])
     before = Window.partitionBy(*group).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(PART, *group, *[F.sum(name).over(before).alias(name) for name in sums])
-    upto = _within(group).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _after_carried(rows, carried.where(F.col(next(iter(sums))).isNotNull()), {name: F.sum(name).over(upto) for name in sums})
+    return _after_carried(rows, carried.where(F.col(next(iter(sums))).isNotNull()), values)
 
 
-def previous_values(rows: DataFrame, group: Sequence[str], columns: dict[str, str]) -> DataFrame:
+def previous_values(
+    rows: DataFrame, group: Sequence[str], columns: dict[str, str], order: Sequence[str] | None = None
+) -> DataFrame:
     """Add values of the row just before, in the same group; NULL for a group's first row.
 
     ``rows`` come from :func:`sorted_parts`, sorted by the ``group`` columns
     first. ``columns`` maps new columns to those whose previous value they take.
+    ``order`` is as in :func:`running_sums`.
     """
+    values = {name: F.lag(c).over(_within(group, order)) for name, c in columns.items()}
+    if order is not None:
+        return rows.withColumns(values)
     taken = list(columns.values())
     last = rows.groupBy(PART, *group).agg(F.max_by(F.struct(*taken), PLACE).alias("last"))
     before = F.lag("last").over(Window.partitionBy(*group).orderBy(PART))
     carried = last.select(PART, *group, before.alias("last")).where("last IS NOT NULL").select(PART, *group, "last.*")
-    return _after_carried(rows, carried, {name: F.lag(c).over(_within(group)) for name, c in columns.items()})
+    return _after_carried(rows, carried, values)
 
 
-def _within(group: Sequence[str]) -> Window:
-    return Window.partitionBy(PART, *group).orderBy(PLACE)
+def _within(group: Sequence[str], order: Sequence[str] | None) -> Window:
+    return Window.partitionBy(PART, *group).orderBy(PLACE) if order is None else Window.partitionBy(*group).orderBy(*order)
 
 
 def _after_carried(rows: DataFrame, carried: DataFrame, values: dict[str, Column]) -> DataFrame:

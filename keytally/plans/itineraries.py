@@ -2,15 +2,15 @@
 
 Both look at neighbouring flights of a passenger. Rows are cut into parts by
 passenger and time, so even a passenger with a large share of all flights is
-handled by many tasks.
+handled by many tasks. Journeys cut only such passengers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keytally.operators.ordered import PLACE, previous_values, running_sums, sorted_parts
+from keytally.operators.ordered import PLACE, large_groups, previous_values, running_sums, sorted_parts
 from keytally.sources.tables import read_table
 
 BOOKING = ["passenger_id", "flight_id", "departure_epoch", "duration_min"]
@@ -49,15 +49,27 @@ def passenger_journeys(records: DataFrame, longest_stop: int = LONGEST_STOP, par
     order of departure, arrival, flight, origin and destination. One goes on
     with the journey of the leg before it when it leaves from there within
     ``longest_stop`` seconds of its arrival.
+
+    Passengers with more than an even share of all legs, of ``partitions``
+    shares, are cut into parts. The others are each handled by one task.
     """
-    legs = records.select(*LEG).dropna().distinct().withColumn("arrival_epoch", _arrival())
-    order = ["passenger_id", "departure_epoch", "arrival_epoch", "flight_id", "origin", "destination"]
-    rows = previous_values(
-        sorted_parts(legs, order, partitions), ["passenger_id"], {"came_to": "destination", "came_at": "arrival_epoch"}
-    )
+    legs = records.select(*LEG).dropna()
+    order = ["departure_epoch", "arrival_epoch", "flight_id", "origin", "destination"]
+    busy = F.broadcast(large_groups(legs, "passenger_id", partitions))
+    cut = legs.join(busy, "passenger_id", "left_semi").distinct().withColumn("arrival_epoch", _arrival())
+    parts = sorted_parts(cut, ["passenger_id", *order], partitions)
+    # One shuffle by passenger and one sort serve all steps for the others.
+    usual = legs.join(busy, "passenger_id", "left_anti").repartition("passenger_id").withColumn("arrival_epoch", _arrival())
+    copy = F.row_number().over(Window.partitionBy("passenger_id", *order).orderBy("duration_min"))
+    placed = running_sums(usual.withColumn("copy", copy).where("copy = 1"), ["passenger_id"], {PLACE: F.lit(1)}, order)
+    return _joined(placed, longest_stop, order).unionByName(_joined(parts, longest_stop))
+
+
+def _joined(legs: DataFrame, longest_stop: int, order: list[str] | None = None) -> DataFrame:
+    rows = previous_values(legs, ["passenger_id"], {"came_to": "destination", "came_at": "arrival_epoch"}, order)
     goes_on = (F.col("origin") == F.col("came_to")) & (F.col("departure_epoch") - F.col("came_at")).between(0, longest_stop)
     starts = F.when(goes_on, 0).otherwise(1)
-    numbered = running_sums(rows, ["passenger_id"], {"journey_number": starts})
+    numbered = running_sums(rows, ["passenger_id"], {"journey_number": starts}, order)
     journeys = numbered.groupBy("passenger_id", "journey_number").agg(
         F.min_by(F.struct("origin", "departure_epoch"), PLACE).alias("first"),
         F.max_by(F.struct("destination", "arrival_epoch"), PLACE).alias("last"),
