@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from keytally.operators.aggregates import collect_set_by_key
 from keytally.session import path_exists
+from keytally.sinks.work import materialize
 
 LOADED_FILES_SCHEMA = T.StructType(
     [T.StructField("source_file", T.StringType()), T.StructField("run_id", T.StringType())]
@@ -78,10 +79,13 @@ def stage_new_files(
     ``parse`` and ``reject``. Files already in the commit log are skipped
     with an anti-join on the file name, so a file is never loaded twice.
     ``parse`` turns lines into rows; ``reject`` optionally turns them into
-    quarantine rows. Nothing is visible until :func:`commit_files`.
+    quarantine rows. Both read the new lines from the work folder, where these
+    are stored first, so that ``lines`` is computed once. Nothing is visible
+    until :func:`commit_files`.
     """
     run_id = _new_run_id()
-    new_lines = lines.join(loaded_files(spark, target).select("source_file"), "source_file", "left_anti")
+    unloaded = lines.join(loaded_files(spark, target).select("source_file"), "source_file", "left_anti")
+    new_lines = materialize(unloaded, "new-lines")
     if new_lines.isEmpty():
         return FileLoad(target, run_id, [])
     staged = [f"{target}/rows/run_id={run_id}"]
