@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from keytally.llm import collocations as module
 from keytally.llm.collocations import _uncounted_keys, collocations
 
 
@@ -65,6 +66,16 @@ def test_pieces_spaces_overlaps_and_order(spark):
     assert found(collocations(docs, first=1)) == expected(rows, first=1)
 
 
+def test_phrases_missed_by_the_sample_take_one_more_pass(spark, rows, monkeypatch):
+    passes = []
+    count = module._uncounted_keys
+    monkeypatch.setattr(module, "_uncounted_keys", lambda *given: passes.append(given[-1]) or count(*given))
+    docs = spark.createDataFrame([("a b c d e", "x")] * 40 + rows, "text string, lang string")
+    assert found(collocations(docs, sample=0.0)) == expected([("a b c d e", "x")] * 40 + rows)
+    assert passes == [True, False]
+    assert spark.conf.get(module.FREE_SHUFFLES) == "false"
+
+
 def test_no_documents(spark):
     assert found(collocations(spark.createDataFrame([], "text string, lang string"))) == []
 
